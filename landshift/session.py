@@ -15,6 +15,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.driver.memory": "12g",
 }
 
 
@@ -54,3 +55,13 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused location under the shared folder, for one run's outputs."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def spread(df):
+    """Round-robin a DataFrame over all cores when its scan yields fewer partitions.
+
+    For CPU-heavy row work on small inputs (one Parquet row group is one
+    task). Large inputs already have enough splits and are left alone.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

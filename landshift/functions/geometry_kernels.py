@@ -13,7 +13,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, StructField, StructType
 
 # Segment pairs tested per NumPy block, to bound memory on long rings.
 _BLOCK_PAIRS = 2_000_000
@@ -140,3 +140,74 @@ def _hull_measures(xs: pd.Series, ys: pd.Series) -> pd.DataFrame:
 # results are deterministic.
 self_crossings = _self_crossings.asNondeterministic()
 hull_measures = _hull_measures.asNondeterministic()
+
+
+def _inside(px: float, py: float, x: np.ndarray, y: np.ndarray) -> bool:
+    """Even-odd ray test of a point against a closed ring."""
+    x0, y0, x1, y1 = x[:-1], y[:-1], x[1:], y[1:]
+    crosses = ((y0 > py) != (y1 > py)) & (px < (x1 - x0) * (py - y0) / np.where(y1 != y0, y1 - y0, 1.0) + x0)
+    return bool(np.count_nonzero(crosses) % 2)
+
+
+def _touches_itself(x: np.ndarray, y: np.ndarray) -> bool:
+    """A vertex that repeats a non-neighbouring vertex, consecutive repeats aside."""
+    pts = np.column_stack([x[:-1], y[:-1]])
+    keep = np.ones(len(pts), dtype=bool)
+    keep[1:] = np.any(pts[1:] != pts[:-1], axis=1)
+    return len(np.unique(pts[keep], axis=0)) < int(keep.sum()) - (1 if np.all(pts[keep][0] == pts[keep][-1]) else 0)
+
+
+def polygon_is_valid(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, parts: np.ndarray,
+                     holes: np.ndarray) -> bool:
+    """Simple-features validity of closed rings (flat coordinates, ring sizes, part and hole per ring)."""
+    rings, offset = [], 0
+    for m in sizes:
+        rings.append((x[offset:offset + m], y[offset:offset + m]))
+        offset += m
+    for rx, ry in rings:
+        if len(rx) < 4 or hull_area(np.column_stack([rx[:-1], ry[:-1]])) == 0:
+            return False
+        if abs(np.dot(rx[:-1], ry[1:]) - np.dot(rx[1:], ry[:-1])) == 0:
+            return False
+        if ring_self_crossings(rx - rx[0], ry - ry[0]) or _touches_itself(rx, ry):
+            return False
+    for a in range(len(rings)):
+        for b in range(a + 1, len(rings)):
+            ax, ay = rings[a]
+            bx, by = rings[b]
+            sa = np.column_stack([ax[:-1], ay[:-1], ax[1:], ay[1:]])
+            sb = np.column_stack([bx[:-1], by[:-1], bx[1:], by[1:]])
+            d1 = (sb[None, :, 2] - sb[None, :, 0]) * (sa[:, None, 1] - sb[None, :, 1]) - \
+                 (sb[None, :, 3] - sb[None, :, 1]) * (sa[:, None, 0] - sb[None, :, 0])
+            d2 = (sb[None, :, 2] - sb[None, :, 0]) * (sa[:, None, 3] - sb[None, :, 1]) - \
+                 (sb[None, :, 3] - sb[None, :, 1]) * (sa[:, None, 2] - sb[None, :, 0])
+            d3 = (sa[:, None, 2] - sa[:, None, 0]) * (sb[None, :, 1] - sa[:, None, 1]) - \
+                 (sa[:, None, 3] - sa[:, None, 1]) * (sb[None, :, 0] - sa[:, None, 0])
+            d4 = (sa[:, None, 2] - sa[:, None, 0]) * (sb[None, :, 3] - sa[:, None, 1]) - \
+                 (sa[:, None, 3] - sa[:, None, 1]) * (sb[None, :, 2] - sa[:, None, 0])
+            if np.any((d1 * d2 < 0) & (d3 * d4 < 0)):
+                return False
+    for r, (rx, ry) in enumerate(rings):
+        if holes[r]:
+            ext = [k for k in range(len(rings)) if parts[k] == parts[r] and not holes[k]]
+            if not ext or not _inside(float(rx[:-1].mean()), float(ry[:-1].mean()), *rings[ext[0]]):
+                return False
+    exteriors = [k for k in range(len(rings)) if not holes[k]]
+    for a in exteriors:
+        for b in exteriors:
+            if a != b and _inside(float(rings[a][0][0]), float(rings[a][1][0]), *rings[b]):
+                return False
+    return True
+
+
+@pandas_udf(BooleanType())
+def _validity(xs: pd.Series, ys: pd.Series, sizes: pd.Series, parts: pd.Series, holes: pd.Series) -> pd.Series:
+    """Per area: whether the closed rings form a valid polygon or multipolygon."""
+    out = []
+    for x, y, s, p, h in zip(xs, ys, sizes, parts, holes):
+        out.append(bool(polygon_is_valid(np.asarray(x, float), np.asarray(y, float), np.asarray(s, int),
+                                         np.asarray(p, int), np.asarray(h, bool))))
+    return pd.Series(out)
+
+
+validity = _validity.asNondeterministic()

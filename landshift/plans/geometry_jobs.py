@@ -105,13 +105,14 @@ def measure(df: DataFrame) -> DataFrame:
 
 
 def geometry_table(parcels: DataFrame) -> DataFrame:
-    """Kept areas with their zone and the thirteen measures."""
-    kept = kept_areas(parcels.select("area_id", "dataset", "geom_type", "geometry"))
+    """Kept areas with their zone and the thirteen measures; other input columns are carried along."""
+    kept = kept_areas(parcels)
     return measure(spread(with_zone(kept, zones(kept))))
 
 
 def _single(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    return geometry_table(read_parcels(spark, data_dir)).select("area_id", *names)
+    parcels = read_parcels(spark, data_dir).select("area_id", "dataset", "geom_type", "geometry")
+    return geometry_table(parcels).select("area_id", *names)
 
 
 def drop_empty_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,3 +211,40 @@ def max_radius(spark: SparkSession, data_dir: str) -> DataFrame:
 def geometry_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """All thirteen shape measures of every kept area."""
     return _single(spark, data_dir, "dataset", *MEASURES)
+
+
+def geometry_validity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each kept, finite geometry is a valid polygon or multipolygon (rings closed first)."""
+    kept = kept_areas(read_parcels(spark, data_dir).select("area_id", "geometry")).where(~F.col("nonfinite"))
+    rings = spread(kept).withColumn("_r", geo.flat_rings(F.col("geometry")))
+    xs, ys, sizes = geo.ring_coordinates(F.col("_r"))
+    parts = F.transform(F.col("_r"), lambda r: r["part"])
+    holes = F.transform(F.col("_r"), lambda r: r["hole"])
+    return rings.select("area_id", kernels.validity(xs, ys, sizes, parts, holes).alias("valid"))
+
+
+def geometry_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept geometries with self-crossing rings split into the pieces they enclose.
+
+    Each exterior piece becomes a part; a part's holes stay with its first
+    exterior piece. Non-finite geometries become the point placeholder.
+    """
+    kept = kept_areas(read_parcels(spark, data_dir).select("area_id", "dataset", "geometry"))
+    staged = (spread(kept).withColumn("_r", F.when(~F.col("nonfinite"), geo.flat_rings(F.col("geometry"))))
+              .withColumn("_x", kernels.self_crossings(*geo.ring_coordinates(F.col("_r"))))
+              .withColumn("_ps", geo.pieces(F.col("_r"), F.col("_x"))))
+    ext = F.filter(F.col("_ps"), lambda p: ~p["hole"])
+    holes_of = F.filter(F.col("_ps"), lambda p: p["hole"])
+
+    def part_of(e, i):
+        first = F.get(F.filter(ext, lambda q: q["part"] == e["part"]), 0)["pts"]
+        own = F.transform(F.filter(holes_of, lambda h: h["part"] == e["part"]), lambda h: h["pts"])
+        return F.when(first == e["pts"], F.concat(F.array(e["pts"]), own)).otherwise(F.array(e["pts"]))
+
+    placeholder = F.array(F.array(F.array(F.struct(F.lit(0.0).alias("x"), F.lit(0.0).alias("y")))))
+    repaired = F.when(F.col("nonfinite"), placeholder).otherwise(F.transform(ext, part_of))
+    return staged.select("area_id", "dataset", F.col("nonfinite").alias("placeholder"),
+                         F.coalesce(F.size(F.col("_x")), F.lit(0)).alias("n_crossings"),
+                         F.when(F.col("nonfinite"), F.lit("Point"))
+                          .when(F.size(ext) > 1, F.lit("MultiPolygon")).otherwise(F.lit("Polygon")).alias("geom_type"),
+                         repaired.alias("geometry"))

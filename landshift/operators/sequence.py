@@ -34,10 +34,6 @@ def _add_phase_days(phase: str):
     return lambda acc, c: acc + F.when(c["phase"] == phase, c["days"]).otherwise(F.lit(0))
 
 
-def _is_pair(a: str, b: str):
-    return lambda p: (p["a"] == a) & (p["b"] == b)
-
-
 def runs(tl: Column) -> Column:
     """Maximal stretches of equal trimmed status, each with its first date and size."""
     n = F.size(tl)
@@ -118,17 +114,24 @@ def phase_days(rs: Column, phases: dict = PHASES) -> list[Column]:
     return out
 
 
-def transition_counts(rs: Column, statuses: list[str] = STATUSES) -> list[Column]:
-    """Counts of consecutive run pairs (A, B), both listed; A to A is always 0."""
-    pairs = F.filter(
-        F.transform(rs, lambda r, j: F.struct(F.get(rs, j - 1)["status"].alias("a"), r["status"].alias("b"))),
-        lambda p: p["a"].isNotNull())
-    out = []
-    for a in statuses:
-        for b in statuses:
-            n = F.size(F.filter(pairs, _is_pair(a, b)))
-            out.append(_int(n).alias(f"tr_{safe_name(a)}_to_{safe_name(b)}"))
-    return out
+def transition_vector(rs: Column, statuses: list[str] = STATUSES) -> Column:
+    """Counts of consecutive run pairs (A, B) of listed statuses, as one array indexed A * k + B."""
+    k = len(statuses)
+    listed = F.array(*[F.lit(x) for x in statuses])
+    codes = F.transform(rs, lambda r, j: (F.array_position(listed, F.get(rs, j - 1)["status"]) - 1) * k
+                        + (F.array_position(listed, r["status"]) - 1))
+    valid = F.filter(F.transform(rs, lambda r, j: F.when(
+        (j > 0) & F.array_contains(listed, r["status"]) & F.array_contains(listed, F.get(rs, j - 1)["status"]),
+        F.get(codes, j))), lambda c: c.isNotNull())
+    return F.transform(F.sequence(F.lit(0), F.lit(k * k - 1)),
+                       lambda i: F.size(F.filter(valid, lambda c: c == i)))
+
+
+def transition_counts(vector: Column, statuses: list[str] = STATUSES) -> list[Column]:
+    """``tr_<A>_to_<B>`` columns from a transition vector; A to A is always 0."""
+    k = len(statuses)
+    return [_int(F.get(vector, i * k + j)).alias(f"tr_{safe_name(a)}_to_{safe_name(b)}")
+            for i, a in enumerate(statuses) for j, b in enumerate(statuses)]
 
 
 def status_rank(raw: Column, ranks: dict = STATUS_RANK) -> Column:
@@ -169,15 +172,25 @@ def mean_observation_gap(tl: Column) -> Column:
         .alias("avg_days_between_status")
 
 
-def sequence_block(tl: Column, n_slots: int = 5) -> list[Column]:
-    """All run and duration features of the timeline, in feature-table order."""
-    rs = runs(tl)
+def with_sequence_columns(df, tl: str = "tl"):
+    """Add ``runs`` and the transition vector ``tr`` once per row, for the blocks below."""
+    return df.withColumn("runs", runs(F.col(tl))).withColumn("tr", transition_vector(F.col("runs")))
+
+
+def sequence_block(tl: Column, n_slots: int = 5, rs: Column | None = None, tr: Column | None = None) -> list[Column]:
+    """All run and duration features of the timeline, in feature-table order.
+
+    Pass the materialised ``runs`` and ``tr`` columns of
+    ``with_sequence_columns`` to avoid rebuilding them per column.
+    """
+    rs = runs(tl) if rs is None else rs
+    tr = transition_vector(rs) if tr is None else tr
     span = timeline_span(rs)
     return (span + days_to_status(tl) + run_gaps(rs, n_slots) + phase_days(rs)
             + [status_present(tl).alias("prior_construction_present"),
                status_precedes(rs).alias("prior_construction_before_cleared"),
                change_count(tl).alias("change_status_frequency")]
-            + days_if_change(tl, n_slots) + transition_counts(rs))
+            + days_if_change(tl, n_slots) + transition_counts(tr))
 
 
 def progress_block(tl: Column) -> list[Column]:

@@ -54,12 +54,12 @@ def sorted_slot_columns(n_slots: int = N_SLOTS) -> list:
 
 def build_feature_table(parcels: DataFrame) -> DataFrame:
     """Kept areas of all datasets with sorted slots, target and the derived feature blocks."""
-    areas = with_slot_arrays(gj.geometry_table(parcels))
+    areas = seq.with_sequence_columns(with_slot_arrays(gj.geometry_table(parcels)))
     tl = F.col("tl")
     target = F.when(F.col("dataset") == "train", label_encode(F.col("change_type"))).alias(TARGET)
     return areas.select(
         "area_id", "dataset", *sorted_slot_columns(), "urban_type", "geography_type", "change_type", target,
-        *gj.MEASURES, *status_flag_columns(F.col("slots")), *seq.sequence_block(tl),
+        *gj.MEASURES, *status_flag_columns(F.col("slots")), *seq.sequence_block(tl, rs=F.col("runs"), tr=F.col("tr")),
         *spectral.image_block(tl), *seq.progress_block(tl),
         *tags.neighbourhood_block(F.col("urban_type"), F.col("geography_type")))
 

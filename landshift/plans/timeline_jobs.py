@@ -18,7 +18,7 @@ from landshift.vocab import STATUSES, safe_name
 
 
 def _areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    return slots.with_slot_arrays(read_parcels(spark, data_dir))
+    return seq.with_sequence_columns(slots.with_slot_arrays(read_parcels(spark, data_dir)))
 
 
 def unpivot_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def valid_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of equal consecutive statuses with start date and size."""
     return (_areas(spark, data_dir)
-            .select("area_id", F.inline(seq.runs(F.col("tl"))))
+            .select("area_id", F.inline(F.col("runs")))
             .select("area_id", F.col("run_no").cast("int"), "status", "start_date", F.col("n_obs").cast("int")))
 
 
@@ -65,12 +65,12 @@ def days_if_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timeline_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run count and days from first to last run start."""
-    return _areas(spark, data_dir).select("area_id", *seq.timeline_span(seq.runs(F.col("tl"))))
+    return _areas(spark, data_dir).select("area_id", *seq.timeline_span(F.col("runs")))
 
 
 def run_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days between the starts of the first five runs."""
-    return _areas(spark, data_dir).select("area_id", *seq.run_gaps(seq.runs(F.col("tl"))))
+    return _areas(spark, data_dir).select("area_id", *seq.run_gaps(F.col("runs")))
 
 
 def days_to_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,18 +87,18 @@ def status_present(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_precedes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether Prior Construction's first run precedes Land Cleared's."""
     return _areas(spark, data_dir).select(
-        "area_id", seq.status_precedes(seq.runs(F.col("tl"))).alias("prior_construction_before_cleared"))
+        "area_id", seq.status_precedes(F.col("runs")).alias("prior_construction_before_cleared"))
 
 
 def phase_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days credited to each construction phase between run starts."""
-    return _areas(spark, data_dir).select("area_id", *seq.phase_days(seq.runs(F.col("tl"))))
+    return _areas(spark, data_dir).select("area_id", *seq.phase_days(F.col("runs")))
 
 
 def phase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per area: status changes, runs, duration and days per construction phase."""
     tl = F.col("tl")
-    rs = seq.runs(tl)
+    rs = F.col("runs")
     return _areas(spark, data_dir).select(
         "area_id", seq.change_count(tl).alias("change_status_frequency"),
         *seq.timeline_span(rs), *seq.phase_days(rs))

@@ -11,6 +11,7 @@ from landshift.operators import labels as lab
 from landshift.operators import spectral, tags
 from landshift.operators.numbering import hashed_positions, ordered_positions
 from landshift.operators.slots import with_slot_arrays
+from landshift.session import spread
 from landshift.sources.tables import parcels as read_parcels
 from landshift.vocab import GEO_TAGS, URBAN_TAGS, raw_image_columns
 
@@ -57,7 +58,7 @@ def neighbourhood_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_slot_arrays(read_parcels(spark, data_dir))
+    return with_slot_arrays(spread(read_parcels(spark, data_dir)))
 
 
 def band_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from landshift.functions.text import strip_ws
 from landshift.operators import sequence as seq
 from landshift.operators import slots
+from landshift.session import spread
 from landshift.sources.tables import parcels as read_parcels
 from landshift.vocab import STATUSES, safe_name
 
 
 def _areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    return seq.with_sequence_columns(slots.with_slot_arrays(read_parcels(spark, data_dir)))
+    return seq.with_sequence_columns(slots.with_slot_arrays(spread(read_parcels(spark, data_dir))))
 
 
 def unpivot_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +44,7 @@ def status_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valid_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated observations in order with raw and trimmed statuses."""
-    return slots.valid_timeline(read_parcels(spark, data_dir))
+    return slots.valid_timeline(spread(read_parcels(spark, data_dir)))
 
 
 def status_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -149,17 +149,55 @@ def _inside(px: float, py: float, x: np.ndarray, y: np.ndarray) -> bool:
     return bool(np.count_nonzero(crosses) % 2)
 
 
-def _touches_itself(x: np.ndarray, y: np.ndarray) -> bool:
-    """A vertex that repeats a non-neighbouring vertex, consecutive repeats aside."""
-    pts = np.column_stack([x[:-1], y[:-1]])
-    keep = np.ones(len(pts), dtype=bool)
-    keep[1:] = np.any(pts[1:] != pts[:-1], axis=1)
-    return len(np.unique(pts[keep], axis=0)) < int(keep.sum()) - (1 if np.all(pts[keep][0] == pts[keep][-1]) else 0)
+def _on_segments(px: np.ndarray, py: np.ndarray, sx: np.ndarray, sy: np.ndarray, tol: float) -> np.ndarray:
+    """Matrix: point i lies on segment j (collinear within ``tol`` and inside its extent)."""
+    ax, ay, bx, by = sx[:-1], sy[:-1], sx[1:], sy[1:]
+    ex, ey = bx - ax, by - ay
+    cross = ex[None, :] * (py[:, None] - ay[None, :]) - ey[None, :] * (px[:, None] - ax[None, :])
+    dot = ex[None, :] * (px[:, None] - ax[None, :]) + ey[None, :] * (py[:, None] - ay[None, :])
+    length2 = ex * ex + ey * ey
+    return (np.abs(cross) <= tol * np.sqrt(length2)[None, :]) & (dot >= 0) & (dot <= length2[None, :])
+
+
+def _distinct(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ring vertices without the closing one and without consecutive repeats."""
+    px, py = x[:-1], y[:-1]
+    keep = np.ones(len(px), dtype=bool)
+    keep[1:] = (px[1:] != px[:-1]) | (py[1:] != py[:-1])
+    return px[keep], py[keep]
+
+
+def _touches_itself(x: np.ndarray, y: np.ndarray, tol: float) -> bool:
+    """A vertex on a segment of the same ring other than its own two; consecutive repeats aside."""
+    px, py = _distinct(x, y)
+    n = len(px)
+    if n < 3:
+        return False
+    cx, cy = np.append(px, px[0]), np.append(py, py[0])
+    on = _on_segments(px, py, cx, cy, tol)
+    i = np.arange(n)[:, None]
+    j = np.arange(n)[None, :]
+    own = (j == i) | (j == (i - 1) % n)
+    return bool(np.any(on & ~own))
+
+
+def _contacts(a: tuple, b: tuple, tol: float) -> int:
+    """Distinct points where two rings touch (a vertex of one on the other)."""
+    ax, ay = _distinct(*a)
+    bx, by = _distinct(*b)
+    pts = []
+    on_b = _on_segments(ax, ay, *b, tol).any(axis=1)
+    on_a = _on_segments(bx, by, *a, tol).any(axis=1)
+    pts += [(round(float(x), 12), round(float(y), 12)) for x, y in zip(ax[on_b], ay[on_b])]
+    pts += [(round(float(x), 12), round(float(y), 12)) for x, y in zip(bx[on_a], by[on_a])]
+    return len(set(pts))
 
 
 def polygon_is_valid(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, parts: np.ndarray,
                      holes: np.ndarray) -> bool:
     """Simple-features validity of closed rings (flat coordinates, ring sizes, part and hole per ring)."""
+    span = max(float(np.ptp(x)) if len(x) else 0.0, float(np.ptp(y)) if len(y) else 0.0, 1e-300)
+    tol = span * 1e-12
     rings, offset = [], 0
     for m in sizes:
         rings.append((x[offset:offset + m], y[offset:offset + m]))
@@ -169,7 +207,7 @@ def polygon_is_valid(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, parts: np.
             return False
         if abs(np.dot(rx[:-1], ry[1:]) - np.dot(rx[1:], ry[:-1])) == 0:
             return False
-        if ring_self_crossings(rx - rx[0], ry - ry[0]) or _touches_itself(rx, ry):
+        if ring_self_crossings(rx - rx[0], ry - ry[0]) or _touches_itself(rx, ry, tol):
             return False
     for a in range(len(rings)):
         for b in range(a + 1, len(rings)):
@@ -185,7 +223,7 @@ def polygon_is_valid(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, parts: np.
                  (sa[:, None, 3] - sa[:, None, 1]) * (sb[None, :, 0] - sa[:, None, 0])
             d4 = (sa[:, None, 2] - sa[:, None, 0]) * (sb[None, :, 3] - sa[:, None, 1]) - \
                  (sa[:, None, 3] - sa[:, None, 1]) * (sb[None, :, 2] - sa[:, None, 0])
-            if np.any((d1 * d2 < 0) & (d3 * d4 < 0)):
+            if np.any((d1 * d2 < 0) & (d3 * d4 < 0)) or _contacts(rings[a], rings[b], tol) > 1:
                 return False
     for r, (rx, ry) in enumerate(rings):
         if holes[r]:

@@ -64,7 +64,7 @@ def sorted_slots(slots: Column) -> Column:
 
 
 def filled_slots(ordered: Column) -> Column:
-    """Add ``status_filled``: a null status takes the nearest earlier non-null one.
+    """Add ``status_filled`` (a null status takes the nearest earlier non-null one) and its trimmed form.
 
     Filling runs over all positions, dated or not, but only in areas where
     at least one date parses; other areas keep their statuses as given.
@@ -77,7 +77,8 @@ def filled_slots(ordered: Column) -> Column:
         return s.withField("status_filled",
                            F.when(any_date, F.coalesce(s["status"], earlier)).otherwise(s["status"]))
 
-    return F.transform(ordered, fill)
+    filled = F.transform(ordered, fill)
+    return F.transform(filled, lambda s: s.withField("status_clean", strip_ws(s["status_filled"])))
 
 
 def timeline(filled: Column) -> Column:

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landshift.functions.text import strip_ws
 from landshift.operators import sequence as seq
 from landshift.operators import slots
 from landshift.session import spread
@@ -114,7 +113,7 @@ def status_flag_columns(filled, statuses: list[str] = STATUSES, n_slots: int = 5
     """``status_<S>_date<i>`` flags from sorted, filled, trimmed slot statuses."""
     out = []
     for i in range(n_slots):
-        st = strip_ws(F.get(filled, i)["status_filled"])
+        st = F.get(filled, i)["status_clean"]
         for s in statuses:
             out.append(F.coalesce((st == s).cast("int"), F.lit(0)).alias(f"status_{safe_name(s)}_date{i}"))
     return out

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from landshift.functions.text import parse_day_month_year, strip_ws
 from landshift.operators.evaluation import latest_per_key
 from landshift.operators.feed import UNKNOWN, normalise_source
+from landshift.sources.tables_io import current_version, publish
 
 BATCH_COLUMN = "_batch"
 
@@ -39,11 +40,42 @@ def changelog_writer(root: str):
     return write
 
 
-def read_changelog(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
-    """The latest changelog entry of every key."""
+def _snapshot_root(root: str) -> str:
+    return root.rstrip("/") + "_snapshot"
+
+
+def _entries(spark: SparkSession, root: str) -> DataFrame:
+    """Changelog entries still to read: the snapshot, if any, and the batches after it."""
     log = spark.read.parquet(root)
+    snapshot_path = current_version(spark, _snapshot_root(root))
+    if snapshot_path is None:
+        return log
+    snapshot = spark.read.parquet(snapshot_path)
+    covered = snapshot.agg(F.max(BATCH_COLUMN)).collect()[0][0]
+    return snapshot.unionByName(log.where(F.col(BATCH_COLUMN) > F.lit(covered)))
+
+
+def _latest(log: DataFrame, keys: list[str]) -> DataFrame:
     value_cols = [c for c in log.columns if c != BATCH_COLUMN]
-    return latest_per_key(log.select(*value_cols, BATCH_COLUMN), keys, [BATCH_COLUMN]).drop(BATCH_COLUMN)
+    return latest_per_key(log.select(*value_cols, BATCH_COLUMN), keys, [BATCH_COLUMN])
+
+
+def read_changelog(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
+    """The latest changelog entry of every key.
+
+    When a compacted snapshot exists, only batches newer than the ones it
+    covers are read next to it.
+    """
+    return _latest(_entries(spark, root), keys).drop(BATCH_COLUMN)
+
+
+def compact_changelog(spark: SparkSession, root: str, keys: list[str]) -> str:
+    """Publish the latest entry per key as a snapshot, so readers skip the batches it covers.
+
+    Batch folders are left in place; the snapshot keeps each entry's batch
+    id, and the largest one marks what it covers.
+    """
+    return publish(_latest(_entries(spark, root), keys), _snapshot_root(root))
 
 
 def current_observation_updates(feed: DataFrame) -> DataFrame:

@@ -87,6 +87,7 @@ def test_stream_resumes_without_double_counting(spark, sf0001):
 
     deliver(1), deliver(2)
     stream_jobs.run_current_observations(spark, live, feed.schema, root, max_files_per_trigger=1)
+    fs.compact_changelog(spark, os.path.join(root, "changelog"), ["obs_id"])
     deliver(3), deliver(4)
     current = stream_jobs.run_current_observations(spark, live, feed.schema, root, max_files_per_trigger=1)
     streamed = fs.latest_status(current).toPandas().sort_values("area_id").reset_index(drop=True)

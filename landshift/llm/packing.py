@@ -10,7 +10,8 @@ sequence has f free tokens, so finding one takes a shift and a lowest-bit test.
 from __future__ import annotations
 
 import base64
-import re
+import sys
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -23,47 +24,25 @@ from pyspark.sql import types as T
 #: Splits text into the stretches that byte-pair merges never cross.
 STRETCHES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
-#: A space beside other white space: there a text must not be cut at spaces.
-WIDE_GAP = re.compile(r" \s|\s ")
-CACHED_WORDS = 300_000
 FLUSH_BYTES = 16 << 20
 
 
-class WordTokens(dict):
-    """Token ids of words, as little-endian unsigned 32-bit integers, filled on demand."""
+def load_tokenizer(ranks: bytes):
+    """The byte-pair tokenizer of a rank file; its end-of-text string is one token after the ranks."""
+    import tiktoken
 
-    def __init__(self, ranks: bytes):
-        import tiktoken
+    merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    return tiktoken.Encoding("bytes", pat_str=STRETCHES, mergeable_ranks=merges,
+                             special_tokens={END_OF_TEXT: len(merges)})
 
-        merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self.encoding = tiktoken.Encoding("bytes", pat_str=STRETCHES, mergeable_ranks=merges,
-                                          special_tokens={END_OF_TEXT: len(merges)})
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        ids = self.encoding.encode(word, allowed_special="all")
-        self[word] = found = b"".join([i.to_bytes(4, "little") for i in ids])
-        return found
-
-    def encode(self, text: str) -> bytes:
-        """Ids of a whole text. Merges never cross a single space, so its words are looked up one by one."""
-        if WIDE_GAP.search(text):
-            return b"".join([i.to_bytes(4, "little") for i in self.encoding.encode(text, allowed_special="all")])
-        first, *rest = text.split(" ")
-        return self[first] + b"".join([self[" " + word] for word in rest])
-
-
-_loaded: dict[int, WordTokens] = {}
-
-
-def word_tokens(ranks: bytes) -> WordTokens:
-    """The tokenizer of a worker process, built once and kept between tasks."""
-    key = hash(ranks)
-    if key not in _loaded:
-        _loaded.clear()
-        _loaded[key] = WordTokens(ranks)
-    return _loaded[key]
+def token_bytes(tokenizer, text: str) -> bytes:
+    """Token ids of a text as little-endian unsigned 32-bit integers."""
+    ids = array("I", tokenizer.encode(text, allowed_special="all") if END_OF_TEXT in text
+                else tokenizer.encode_ordinary(text))
+    if sys.byteorder == "big":
+        ids.byteswap()
+    return ids.tobytes()
 
 
 class OpenSequences:
@@ -139,7 +118,7 @@ def pack_documents(docs: DataFrame, ranks: bytes, sequence_tokens: int = 2048, o
     end = end_id.to_bytes(4, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_tokens(shared.value).encode
+        tokenizer = load_tokenizer(shared.value)
         sequences = OpenSequences(sequence_tokens, open_sequences)
         next_id = TaskContext.get().partitionId() << 32
         rows: list[tuple] = []
@@ -167,7 +146,7 @@ def pack_documents(docs: DataFrame, ranks: bytes, sequence_tokens: int = 2048, o
         for batch in batches:
             id_arrow = batch.schema.field(0).type
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                tokens = encode(text.as_py() or "") + end
+                tokens = token_bytes(tokenizer, text.as_py() or "") + end
                 for piece, start, length in pieces(tokens, sequence_tokens):
                     item = (doc_id, piece, start, length, tokens[4 * start:4 * (start + length)])
                     held += seal(sequences.add(length, item))

@@ -12,9 +12,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landshift.llm.capfilter import near_vectors
+from landshift.llm.chat import chat_digests, format_chats
+from landshift.llm.forest import nearest_vectors
 from landshift.llm.langid import fit_languages, identify_languages
+from landshift.llm.licences import scan_licences
 from landshift.llm.mixing import mix_sources
 from landshift.llm.packing import pack_documents
+from landshift.llm.scoring import fit_ngrams, score_documents
+from landshift.llm.sharding import shard_documents
 from landshift.llm.simhash import simhash_groups
 from landshift.sources.tables import read_table
 
@@ -55,3 +61,49 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_languages(docs.where(~held_out))
     return identify_languages(docs.select("doc_id", "text"), model).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal all documents into eight shards of nearly equal bytes; one row per document with a text checksum."""
+    placed = shard_documents(read_table(spark, data_dir, "documents"), shards=8)
+    text = F.coalesce(F.col("text"), F.lit(""))
+    return placed.select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def formatted_chats(conversations: DataFrame) -> DataFrame:
+    """Format stored conversations and sum up what reads back; each row is a whole message of its own.
+
+    Rows of a conversation go by turn; rows of the same turn stay apart.
+    """
+    message = F.struct(F.col("turn"), F.xxhash64("role", "text"), F.monotonically_increasing_id())
+    events = conversations.select("conv_id", message.alias("message"), F.lit(0).alias("seq"),
+                                  F.lit("delta").alias("kind"), "role", "text")
+    return chat_digests(format_chats(events))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link all embeddings at a cosine of 0.95 or more and group them."""
+    return near_vectors(read_table(spark, data_dir, "embeddings"), cosine=0.95)
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding, among all embeddings."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.where(F.col("vec_id") % 20 == 0), neighbours=20)
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All passages of the documents that read like a known licence notice."""
+    return scan_licences(read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents with an n-gram model that has not seen a tenth of them."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(fold(10) == 0, F.lit(False))
+    model = fit_ngrams(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")

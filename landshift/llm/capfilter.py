@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
+from dataclasses import dataclass
 from statistics import NormalDist
 
 import numpy as np
@@ -50,37 +51,49 @@ def passed_filters(vectors: np.ndarray, words: int, threshold: float, seed: int)
     return row[hit], (seed * words + i[hit]) * words + j
 
 
-def filter_entries(classes: DataFrame, codes: int, filters_each: int, bucket_rows: int) -> DataFrame:
-    """Rows (id, weight, vector, filters, filter, size) for each filter that a vector passes.
+@dataclass(frozen=True)
+class CapFilters:
+    """``codes`` product codes of ``words`` by ``words`` filters, passed at so many standard deviations."""
 
-    The threshold lets about ``bucket_rows`` vectors through a filter, and
-    each code has enough filters for a vector to pass ``filters_each`` on average.
-    """
-    share = min(0.25, bucket_rows / max(1, classes.count()))
-    words = max(2, round((filters_each / share) ** 0.5))
-    deviations = NormalDist().inv_cdf(1 - share)
+    codes: int
+    words: int
+    deviations: float
+
+    def passed(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(row, filter) for all filters of all codes that the vectors pass, sorted."""
+        threshold = self.deviations / np.sqrt(vectors.shape[1])
+        found = [passed_filters(vectors, self.words, threshold, code) for code in range(self.codes)]
+        row, passed = np.concatenate(found, axis=1)
+        order = np.lexsort((passed, row))
+        return row[order], passed[order]
+
+
+def choose_filters(vectors: int, codes: int, filters_each: int, bucket_rows: int) -> CapFilters:
+    """Filters that ``bucket_rows`` of all vectors pass, as many per code as let a vector pass ``filters_each``."""
+    share = min(0.25, bucket_rows / max(1, vectors))
+    return CapFilters(codes, max(2, round((filters_each / share) ** 0.5)), NormalDist().inv_cdf(1 - share))
+
+
+def filter_entries(classes: DataFrame, caps: CapFilters) -> DataFrame:
+    """Rows (id, weight, vector, filter, size) for each filter that a vector passes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, matrix in by_length(batch.column("vector")):
-                found = [passed_filters(matrix, words, deviations / np.sqrt(matrix.shape[1]), c) for c in range(codes)]
-                row, passed = np.concatenate(found, axis=1)
-                order = np.lexsort((passed, row))
-                row, passed = row[order], passed[order]
-                counts = np.bincount(row, minlength=len(at))
-                lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32),
-                                                 pa.array(passed.astype(np.int64)))
+                row, passed = caps.passed(matrix)
+                ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(at)))]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c).take(pa.array(at)) for c in ("id", "weight", "vector")), lists],
+                    [*(batch.column(c).take(pa.array(at)) for c in ("id", "weight", "vector")),
+                     pa.ListArray.from_arrays(ends, pa.array(passed.astype(np.int64)))],
                     ["id", "weight", "vector", "filters"])
 
     schema = f"id long, weight long, vector {classes.schema['vector'].dataType.simpleString()}, filters array<long>"
-    return classes.repartition("id").mapInArrow(run, schema).withColumns(
-        {"filter": F.explode("filters"), "size": F.size("vector")})
+    return classes.repartition("id").mapInArrow(run, schema).select(
+        "id", "weight", "vector", F.explode("filters").alias("filter"), F.size("vector").alias("size"))
 
 
-def group_links(ids: np.ndarray, weights: np.ndarray, vectors: np.ndarray, filters: list[np.ndarray], this: int,
-                parts: np.ndarray, crossing: bool, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+def group_links(weights: np.ndarray, vectors: np.ndarray, caps: CapFilters, this: int, parts: np.ndarray,
+                crossing: bool, cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """Linked copies of each row and the lowest position it is joined to, within one group.
 
     A pair counts only in the lowest of the filters that both passed, so that
@@ -93,17 +106,18 @@ def group_links(ids: np.ndarray, weights: np.ndarray, vectors: np.ndarray, filte
         linked &= parts[:, None] != parts[None]
     busy = np.flatnonzero(linked.any(axis=1))
     if len(busy):
-        lower = [f[f < this] for f in (filters[i] for i in busy)]
-        values, column = np.unique(np.concatenate(lower), return_inverse=True)
+        row, passed = caps.passed(vectors[busy])
+        row, passed = row[passed < this], passed[passed < this]
+        values, column = np.unique(passed, return_inverse=True)
         if len(values):
-            passed = np.zeros((len(busy), len(values)), np.float32)
-            passed[np.repeat(np.arange(len(busy)), [len(f) for f in lower]), column] = 1
-            linked[np.ix_(busy, busy)] &= passed @ passed.T == 0
+            shared = np.zeros((len(busy), len(values)), np.float32)
+            shared[row, column] = 1
+            linked[np.ix_(busy, busy)] &= shared @ shared.T == 0
     a, b = np.nonzero(np.triu(linked))
-    return linked @ weights, local_components(len(ids), a, b)
+    return linked @ weights, local_components(len(weights), a, b)
 
 
-def near_vectors(vectors: DataFrame, cosine: float = 0.95, codes: int = 4, filters_each: int = 20, bucket_rows: int = 256,
+def near_vectors(vectors: DataFrame, cosine: float = 0.95, codes: int = 6, filters_each: int = 4, bucket_rows: int = 1024,
                  part_rows: int = 1024, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """Link vectors whose cosine, in double precision, is ``cosine`` or more, and group them.
 
@@ -118,29 +132,25 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, codes: int = 4, filte
     """
     good = usable_vectors(vectors, id_column, vector_column)
     classes = settle(good.groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("weight")))
-    entries = filter_entries(classes, codes, filters_each, bucket_rows)
+    caps = choose_filters(classes.count(), codes, filters_each, bucket_rows)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, GROUP):
             ids, weights, part = (table[c].to_numpy() for c in ("id", "weight", "part"))
             keys = np.stack([table[k].to_numpy().astype(np.int64) for k in GROUP])
             cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1), len(ids)]
-            lists = table["filters"].combine_chunks()
-            passed, ends = lists.flatten().to_numpy(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
             matrices = {i: (at, m) for at, m in by_length(table["vector"]) for i in [m.shape[1]]}
             found = []
             for a, b in zip(cuts, cuts[1:]):
                 at, matrix = matrices[keys[0, a]]
                 rows = matrix[np.searchsorted(at, a):np.searchsorted(at, b)]
-                links, root = group_links(ids[a:b], weights[a:b], rows,
-                                          [passed[ends[i]:ends[i + 1]] for i in range(a, b)], keys[1, a], part[a:b],
-                                          keys[2, a] != keys[3, a], cosine)
+                links, root = group_links(weights[a:b], rows, caps, keys[1, a], part[a:b], keys[2, a] != keys[3, a], cosine)
                 some = np.flatnonzero(links)
                 found.append(np.stack([ids[a:b][some], ids[a:b][root[some]], links[some]]))
             node, to, links = np.concatenate(found, axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(to), pa.array(links)], ["node", "to", "links"])
 
-    links = settle(meeting_groups(entries, ["size", "filter"], "id", part_rows).mapInArrow(
+    links = settle(meeting_groups(filter_entries(classes, caps), ["size", "filter"], "id", part_rows).mapInArrow(
         compare, "node long, to long, links long"))
     labels = connected_components(links.select("node", "to"))
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))

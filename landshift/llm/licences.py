@@ -9,7 +9,9 @@ fitting size alone, and never with the rest.
 
 from __future__ import annotations
 
+import functools
 import math
+import operator
 import re
 
 from pyspark.sql import Column, DataFrame
@@ -57,6 +59,22 @@ def word_pairs(passage: Column) -> Column:
         lambda a, b: F.concat_ws(" ", a, b)))
 
 
+def telling_words(pairs: list[str], min_dice: float) -> set[str]:
+    """Words of which a passage must hold at least one to reach ``min_dice`` with these pairs.
+
+    Long words are taken, as they are rare, until the pairs without any of
+    them are too few.
+    """
+    least = math.ceil(min_dice * (math.ceil(min_dice / (2 - min_dice) * len(pairs) - 1e-9) + len(pairs)) / 2 - 1e-9)
+    left, chosen = [p.split(" ") for p in pairs], set()
+    for word in sorted({w for p in left for w in p}, key=lambda w: (-len(w), w)):
+        if len(left) < least:
+            break
+        chosen.add(word)
+        left = [p for p in left if word not in p]
+    return chosen
+
+
 def scan_licences(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, min_dice: float = 0.8,
                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Find licence notices in the lines and paragraphs of all documents.
@@ -77,13 +95,17 @@ def scan_licences(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, min
         rows += [(n, name, pairs) for n in range(math.ceil(low * len(pairs) - 1e-9), math.floor(high * len(pairs) + 1e-9) + 1) if n]
     templates = spark.createDataFrame(rows, "pairs_size int, licence string, template array<string>")
 
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    # Most texts hold none of the words that a notice needs; a plain search rules them out before any splitting.
+    words = sorted(set().union(*(telling_words(notice_pairs(text), min_dice) for _, text in notices)))
+    telling = lambda c: F.exists(F.array(F.lower(c)), lambda low: functools.reduce(
+        operator.or_, [F.contains(low, F.lit(w)) for w in words], F.lit(False)))
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where(telling(F.col("text")))
     lines = texts.select("id", F.lit("line").alias("unit"), F.posexplode(F.split("text", "\n")).alias("number", "passage"))
     paragraphs = texts.where(F.contains("text", F.lit("\n"))).select(
         "id", F.lit("paragraph").alias("unit"), F.posexplode(F.split("text", r"\n\s*\n")).alias("number", "passage")).where(
         F.contains("passage", F.lit("\n")))
     # The pairs are wrapped in a one-row generator, which Spark evaluates once and not in every later expression.
-    paired = lines.union(paragraphs).select(
+    paired = lines.union(paragraphs).where(telling(F.col("passage"))).select(
         "id", "unit", "number", F.explode(F.array(word_pairs(F.col("passage")))).alias("pairs"))
     sized = paired.withColumn("pairs_size", F.size("pairs")).join(F.broadcast(templates), "pairs_size")
     dice = 2 * F.size(F.array_intersect("pairs", "template")) / (F.col("pairs_size") + F.size("template"))

@@ -31,8 +31,8 @@ from landshift.llm.frames import word_runs
 #: The end of a text, a token of its own; it also stands before the first word.
 END = np.uint64(xxh64_intdigest(b"") & ~1)
 SEGMENT_BITS = 12
-CACHED_WORDS = 400_000
-FLUSH_TOKENS, SCORE_TOKENS = 1 << 22, 1 << 19
+CACHED_WORDS = 300_000
+FLUSH_TOKENS, SCORE_TOKENS = 1 << 21, 1 << 19
 #: Shares of the word-pair estimate against the single word; a text is scored under each.
 PAIR_SHARES = (0.25, 0.5, 0.75, 0.95)
 

@@ -22,9 +22,9 @@ FEED_COLUMNS = ["obs_id", "area_id", "observed_on", "change_status", "img_red_me
                 "img_blue_mean", "img_red_std", "img_green_std", "img_blue_std", "source", "received_at"]
 
 
-def current_observations(feed: DataFrame) -> DataFrame:
-    """One row per obs_id: the latest received version, with the number of feed rows."""
-    best = F.max_by(F.struct(*[F.col(c) for c in FEED_COLUMNS]), F.col("received_at"))
+def current_observations(feed: DataFrame, columns: list[str] = FEED_COLUMNS) -> DataFrame:
+    """One row per obs_id: the latest received version of ``columns``, with the number of feed rows."""
+    best = F.max_by(F.struct(*[F.col(c) for c in columns]), F.col("received_at"))
     return feed.groupBy("obs_id").agg(best.alias("_r"), F.count(F.lit(1)).cast("int").alias("n_copies")) \
                .select("_r.*", "n_copies")
 

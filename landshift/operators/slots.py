@@ -7,6 +7,8 @@ without a shuffle. Long tables are produced with ``inline``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +47,13 @@ def slot_array(df: DataFrame, n_slots: int = N_SLOTS) -> Column:
     return F.array(*slots)
 
 
+def observation_columns(images: Sequence[str] = (), statuses: bool = True, n_slots: int = N_SLOTS) -> list[str]:
+    """Names of the area key and the slot columns a job needs, so that it reads no others."""
+    return ["area_id", *[f"date{i}" for i in range(n_slots)],
+            *[f"change_status_date{i}" for i in range(n_slots) if statuses],
+            *[image_column(f, i) for i in range(n_slots) for f in images]]
+
+
 def _date_order(left: Column, right: Column) -> Column:
     """Comparator: date ascending, missing dates last, ties by input slot."""
     ld, rd = left["obs_date"], right["obs_date"]

@@ -37,8 +37,8 @@ def contains_any(raw: Column, keywords: list[str]) -> Column:
     return F.coalesce(hit, F.lit(False)).cast("int")
 
 
-def neighbourhood_block(urban: Column, geo: Column) -> list[Column]:
-    """Density, tag counts, keyword flags and the tag one-hots, in feature order."""
+def neighbourhood_scores(urban: Column, geo: Column) -> list[Column]:
+    """Density, tag counts and keyword flags."""
     urban_tags, geo_tags = split_tags(urban), split_tags(geo)
     return [
         urban_density(urban_tags).alias("urban_density_score"),
@@ -48,6 +48,14 @@ def neighbourhood_block(urban: Column, geo: Column) -> list[Column]:
         contains_any(geo, ["Dense Forest"]).alias("has_dense_forest"),
         contains_any(geo, ["Farms"]).alias("has_farms"),
         contains_any(urban, ["Rural"]).alias("is_rural"),
-        *tag_multi_hot(urban_tags, URBAN_TAGS, "urban"),
-        *tag_multi_hot(geo_tags, GEO_TAGS, "geo"),
     ]
+
+
+def tag_flags(urban: Column, geo: Column) -> list[Column]:
+    """One 0/1 column per known urban and geography tag."""
+    return [*tag_multi_hot(split_tags(urban), URBAN_TAGS, "urban"), *tag_multi_hot(split_tags(geo), GEO_TAGS, "geo")]
+
+
+def neighbourhood_block(urban: Column, geo: Column) -> list[Column]:
+    """Density, tag counts, keyword flags and the tag one-hots, in feature order."""
+    return [*neighbourhood_scores(urban, geo), *tag_flags(urban, geo)]

@@ -10,10 +10,10 @@ from landshift.operators import geometry as geo
 from landshift.operators import labels as lab
 from landshift.operators import spectral, tags
 from landshift.operators.numbering import hashed_positions, ordered_positions
-from landshift.operators.slots import with_slot_arrays
+from landshift.operators.slots import observation_columns, with_slot_arrays
 from landshift.session import spread
 from landshift.sources.tables import parcels as read_parcels
-from landshift.vocab import GEO_TAGS, URBAN_TAGS, raw_image_columns
+from landshift.vocab import GEO_TAGS, IMAGE_FIELDS, URBAN_TAGS, raw_image_columns
 
 FOLD_SEED = 42
 N_FOLDS = 3
@@ -57,8 +57,11 @@ def neighbourhood_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _neighbourhood(spark, data_dir)
 
 
-def _timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_slot_arrays(spread(read_parcels(spark, data_dir)))
+MEANS, DEVIATIONS = ([f for f in IMAGE_FIELDS if f.endswith(end)] for end in ("_mean", "_std"))
+
+
+def _timeline(spark: SparkSession, data_dir: str, images: list[str] = IMAGE_FIELDS) -> DataFrame:
+    return with_slot_arrays(spread(read_parcels(spark, data_dir).select(*observation_columns(images, statuses=False))))
 
 
 def band_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +71,8 @@ def band_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _index(name: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return _timeline(spark, data_dir).select("area_id", *spectral.index_timeline(F.col("tl"), name))
+        images = DEVIATIONS if name == "texture" else MEANS
+        return _timeline(spark, data_dir, images).select("area_id", *spectral.index_timeline(F.col("tl"), name))
     job.__doc__ = f"The {name} index at chronological positions 1..5."
     job.__name__ = name
     return job

@@ -4,19 +4,20 @@ All blocks come from the same parcels row (the geometry block also needs
 its file's UTM zone, a broadcast one-row-per-dataset table), so the
 whole table is one projection pass with no joins between blocks. The
 table carries the sorted slot columns, the encoded target for training
-rows and the 279 derived columns.
+rows and the 279 derived columns. Each derived column names its group in
+its metadata, which says what the model takes as input.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType
+from pyspark.sql.types import NumericType, StructField
 
 from landshift.operators import sequence as seq
 from landshift.operators import spectral, tags
 from landshift.operators.labels import label_encode
-from landshift.operators.slots import with_slot_arrays
+from landshift.operators.slots import observation_columns, with_slot_arrays
 from landshift.plans import geometry_jobs as gj
 from landshift.plans.timeline_jobs import status_flag_columns
 from landshift.sources.tables import parcels as read_parcels
@@ -26,17 +27,6 @@ TARGET = "target_change_type"
 # Columns that identify rows or describe storage; never model features.
 NON_FEATURES = {"area_id", "srid", "fold", "index", TARGET}
 
-GEOMETRY_GROUP = gj.MEASURES
-NEIGHBOURHOOD_GROUP = ["urban_density_score", "n_urban_tags", "n_geo_tags", "has_water", "has_dense_forest",
-                       "has_farms", "is_rural"]
-IMAGE_PREFIXES = tuple(f"img_{f}_t" for f in IMAGE_FIELDS) + ("brightness_t", "texture_t", "exg_t", "saturation_t",
-                                                               "exr_t")
-IMAGE_DELTA_PREFIXES = ("delta_brightness", "delta_texture", "delta_exg", "delta_saturation", "delta_exr")
-TIME_PREFIXES = ("days_to_", "delta_days_", "phase_days_", "prior_construction_present",
-                 "prior_construction_before_cleared", "tr_", "days_if_change_")
-TIME_EXACT = ("timeline_len", "total_duration_days", "change_status_frequency", "work_duration_days",
-              "status_rank_max", "status_progression_delta", "unique_status_count", "avg_days_between_status")
-
 
 def sorted_slot_columns(n_slots: int = N_SLOTS) -> list:
     """The slot families in chronological order: parsed date, filled status, image values (0-based)."""
@@ -52,51 +42,65 @@ def sorted_slot_columns(n_slots: int = N_SLOTS) -> list:
     return out
 
 
-def build_feature_table(parcels: DataFrame) -> DataFrame:
-    """Kept areas of all datasets with sorted slots, target and the derived feature blocks."""
-    areas = seq.with_sequence_columns(with_slot_arrays(gj.geometry_table(parcels)))
-    tl = F.col("tl")
+def feature_blocks() -> dict[str, list[Column]]:
+    """The derived columns of each feature group, over an area table with measures and sequence columns."""
+    tl, place = F.col("tl"), (F.col("urban_type"), F.col("geography_type"))
+    return {
+        "geometry": [F.col(m) for m in gj.MEASURES],
+        "tags": tags.tag_flags(*place),
+        "neighbourhood": tags.neighbourhood_scores(*place),
+        "image": spectral.image_block(tl),
+        "time": [*seq.sequence_block(tl, rs=F.col("runs"), tr=F.col("tr")), *seq.progress_block(tl)],
+        "status_flags": status_flag_columns(F.col("slots")),
+    }
+
+
+def _table(measured: DataFrame) -> DataFrame:
+    areas = seq.with_sequence_columns(with_slot_arrays(measured))
     target = F.when(F.col("dataset") == "train", label_encode(F.col("change_type"))).alias(TARGET)
-    return areas.select(
-        "area_id", "dataset", *sorted_slot_columns(), "urban_type", "geography_type", "change_type", target,
-        *gj.MEASURES, *status_flag_columns(F.col("slots")), *seq.sequence_block(tl, rs=F.col("runs"), tr=F.col("tr")),
-        *spectral.image_block(tl), *seq.progress_block(tl),
-        *tags.neighbourhood_block(F.col("urban_type"), F.col("geography_type")))
-
-
-def feature_groups(train_columns: list[str], test_columns: list[str]) -> list[tuple[str, str]]:
-    """(group, column) in model order: six name/prefix groups, only columns in both tables, no repeats."""
-    shared = [c for c in train_columns if c in set(test_columns)]
-    groups = [
-        ("geometry", [c for c in GEOMETRY_GROUP if c in shared]),
-        ("tags", [c for c in shared if c.startswith(("urban_", "geo_")) and not c.endswith("_tag_count")]),
-        ("neighbourhood", [c for c in NEIGHBOURHOOD_GROUP if c in shared]),
-        ("image", [c for c in shared if c.startswith(IMAGE_PREFIXES) or c.startswith(IMAGE_DELTA_PREFIXES)]),
-        ("time", [c for c in shared if c in TIME_EXACT or c.startswith(TIME_PREFIXES)]),
-        ("status_flags", [c for c in shared if c.startswith("status_") and "_date" in c]),
-    ]
-    seen, out = set(), []
-    for group, cols in groups:
-        for c in cols:
-            if c not in seen:
-                seen.add(c)
-                out.append((group, c))
-    return out
+    blocks = feature_blocks()
+    table = areas.select("area_id", "dataset", *sorted_slot_columns(), "urban_type", "geography_type", "change_type",
+                         target, *[column for block in blocks.values() for column in block])
+    names = iter(table.columns[-sum(map(len, blocks.values())):])
+    for group, block in blocks.items():
+        for _ in block:
+            table = table.withMetadata(next(names), {"group": group})
+    return table
+
+
+def build_feature_table(parcels: DataFrame) -> DataFrame:
+    """Kept areas of all datasets with sorted slots, target and the derived feature blocks.
+
+    Stops when a date, status or label column is missing, which would
+    otherwise turn into default values.
+    """
+    missing = {*observation_columns(), "dataset", "geometry", "urban_type", "geography_type", "change_type"} - set(
+        parcels.columns)
+    if missing:
+        raise ValueError(f"the area table lacks {', '.join(sorted(missing))}")
+    return _table(gj.geometry_table(parcels))
+
+
+def feature_schema(parcels: DataFrame) -> DataFrame:
+    """An empty feature table for the columns of ``parcels``; makes no Spark job."""
+    empty = parcels.sparkSession.createDataFrame([], parcels.schema)
+    return _table(empty.withColumns({m: F.lit(0 if m == "num_vertices" else 0.0) for m in gj.MEASURES}))
+
+
+def _shared(train: DataFrame, test: DataFrame) -> list[StructField]:
+    return [f for f in train.schema.fields if f.name in set(test.columns) and f.name not in NON_FEATURES]
 
 
-def _numeric(df: DataFrame) -> set[str]:
-    return {f.name for f in df.schema.fields
-            if isinstance(f.dataType, NumericType) and not isinstance(f.dataType, BooleanType)}
+def feature_groups(train: DataFrame, test: DataFrame) -> list[tuple[str, str]]:
+    """(group, column) of the derived columns that both tables have, group after group."""
+    return [(f.metadata["group"], f.name) for f in _shared(train, test) if "group" in f.metadata]
 
 
 def model_features(train: DataFrame, test: DataFrame) -> list[tuple[str, str]]:
-    """(group, column) of every model input: the groups, then other shared numeric columns; numeric only."""
-    grouped = feature_groups(train.columns, test.columns)
-    chosen = {c for _, c in grouped}
-    numeric = _numeric(train)
-    extra = [("other", c) for c in train.columns
-             if c in set(test.columns) and c in numeric and c not in chosen and c not in NON_FEATURES]
-    return [(g, c) for g, c in grouped + extra if c in numeric and c not in NON_FEATURES]
+    """(group, column) of every model input: the groups, then the other numeric columns of both tables."""
+    other = [("other", f.name) for f in _shared(train, test) if "group" not in f.metadata]
+    numeric = {f.name for f in train.schema.fields if isinstance(f.dataType, NumericType)}
+    return [(g, c) for g, c in feature_groups(train, test) + other if c in numeric]
 
 
 def align(test: DataFrame, features: list[str], keep: list[str] = ("area_id",)) -> DataFrame:
@@ -106,10 +110,10 @@ def align(test: DataFrame, features: list[str], keep: list[str] = ("area_id",))
 
 
 def features_of(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Training and test feature tables of a data folder."""
-    table = build_feature_table(read_parcels(spark, data_dir))
-    return table.where(F.col("dataset") == "train").drop("dataset"), table.where(F.col("dataset") == "test").drop(
-        "dataset")
+    """Training and test feature tables of a data folder, each computed from its own areas alone."""
+    parcels = read_parcels(spark, data_dir)
+    train, test = (build_feature_table(parcels.where(F.col("dataset") == name)).drop("dataset") for name in ("train", "test"))
+    return train, test
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,20 +123,20 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Manifest of the grouped model columns: group, position, column."""
-    train, test = features_of(spark, data_dir)
-    rows = [(g, i, c) for i, (g, c) in enumerate(feature_groups(train.columns, test.columns))]
+    table = feature_schema(read_parcels(spark, data_dir))
+    rows = [(g, i, c) for i, (g, c) in enumerate(feature_groups(table, table))]
     return spark.createDataFrame(rows, "group string, position int, column string")
 
 
 def numeric_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Manifest of all model inputs, catch-all numeric columns included, with their types."""
-    train, test = features_of(spark, data_dir)
-    types = {f.name: f.dataType.simpleString() for f in train.schema.fields}
-    rows = [(g, i, c, types[c]) for i, (g, c) in enumerate(model_features(train, test))]
+    """Manifest of all model inputs, other numeric columns included, with their types."""
+    table = feature_schema(read_parcels(spark, data_dir))
+    rows = [(g, i, c, table.schema[c].dataType.simpleString()) for i, (g, c) in enumerate(model_features(table, table))]
     return spark.createDataFrame(rows, "group string, position int, column string, data_type string")
 
 
 def align_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test feature table aligned to the training features."""
-    train, test = features_of(spark, data_dir)
-    return align(test, [c for _, c in model_features(train, test)])
+    parcels = read_parcels(spark, data_dir)
+    test = build_feature_table(parcels.where(F.col("dataset") == "test")).drop("dataset")
+    return align(test, [c for _, c in model_features(feature_schema(parcels), test)])

@@ -14,8 +14,10 @@ from landshift.sources.tables import parcels as read_parcels, site_observations
 QUANTILE_ACCURACY = 10_000  # rank error about 1/10000 of the rows, well inside 1%
 
 
-def _dated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fd.dated(fd.current_observations(site_observations(spark, data_dir)))
+def _dated(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Current dated observations: key, area, date and status, and the other ``columns`` a job needs."""
+    needed = ["obs_id", "area_id", "observed_on", "change_status", *columns]
+    return fd.dated(fd.current_observations(site_observations(spark, data_dir), needed))
 
 
 def deduplicate_observations(feed: DataFrame) -> DataFrame:
@@ -53,8 +55,9 @@ def feed_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate arrival-delay quantiles per provider, exact counts."""
-    d = _dated(spark, data_dir)
-    lag = (F.unix_micros(F.col("received_at")) - F.unix_micros(F.to_timestamp(F.col("observed_date")))) / 3.6e9
+    d = _dated(spark, data_dir, "source", "received_at")
+    # From epoch values, so that the session's time zone has no say.
+    lag = F.unix_micros(F.col("received_at")) / 3.6e9 - F.unix_date(F.col("observed_date")) * 24
     q = F.percentile_approx(lag, [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (d.withColumn("source", fd.normalise_source(F.col("source")))
              .groupBy("source").agg(F.count(F.lit(1)).alias("n_obs"), q.alias("_q"))
@@ -90,7 +93,7 @@ def orphan_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_index_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly mean brightness and excess green per area from finite band means."""
-    d = _dated(spark, data_dir)
+    d = _dated(spark, data_dir, "img_red_mean", "img_green_mean", "img_blue_mean")
     r, g, b = F.col("img_red_mean"), F.col("img_green_mean"), F.col("img_blue_mean")
 
     def finite(x):

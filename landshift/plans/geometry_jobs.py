@@ -127,13 +127,16 @@ def nonfinite_geometry_flag(spark: SparkSession, data_dir: str) -> DataFrame:
         "area_id", geo.is_nonfinite(g).alias("nonfinite"), geo.bad_vertex_count(g).alias("n_bad_vertices"))
 
 
+#: Stands for a geometry with unusable coordinates: the point (0, 0).
+PLACEHOLDER = "array(array(array(named_struct('x', 0D, 'y', 0D))))"
+
+
 def placeholder_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dataset: kept areas, and those whose geometry becomes the point (0, 0)."""
     kept = kept_areas(read_parcels(spark, data_dir).select("area_id", "dataset", "geometry"))
-    placed = kept.withColumn("geometry", F.when(F.col("nonfinite"), F.array(F.array(F.array(
-        F.struct(F.lit(0.0).alias("x"), F.lit(0.0).alias("y")))))).otherwise(F.col("geometry")))
+    placed = kept.withColumn("geometry", F.when(F.col("nonfinite"), F.expr(PLACEHOLDER)).otherwise(F.col("geometry")))
     return placed.groupBy("dataset").agg(F.count(F.lit(1)).alias("n_kept"),
-                                         F.count_if(F.col("nonfinite")).alias("n_placeholders"))
+                                         F.count_if(F.col("geometry") == F.expr(PLACEHOLDER)).alias("n_placeholders"))
 
 
 def crs_default(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,12 @@ from landshift.sources.tables import parcels as read_parcels
 from landshift.vocab import STATUSES, safe_name
 
 
+def _dated_slots(spark: SparkSession, data_dir: str, statuses: bool = True) -> DataFrame:
+    return read_parcels(spark, data_dir).select(*slots.observation_columns(statuses=statuses))
+
+
 def _areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    return seq.with_sequence_columns(slots.with_slot_arrays(spread(read_parcels(spark, data_dir))))
+    return seq.with_sequence_columns(slots.with_slot_arrays(spread(_dated_slots(spark, data_dir))))
 
 
 def unpivot_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,22 +32,22 @@ def unpivot_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each slot's date text and its parsed day-month-year date."""
-    return slots.parsed_dates(read_parcels(spark, data_dir))
+    return slots.parsed_dates(_dated_slots(spark, data_dir, statuses=False))
 
 
 def reorder_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slots in chronological order, missing dates last, ties by slot."""
-    return slots.reordered_slots(read_parcels(spark, data_dir))
+    return slots.reordered_slots(_dated_slots(spark, data_dir, statuses=False))
 
 
 def status_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted slots with missing statuses filled from earlier positions."""
-    return slots.forward_filled_statuses(read_parcels(spark, data_dir))
+    return slots.forward_filled_statuses(_dated_slots(spark, data_dir))
 
 
 def valid_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated observations in order with raw and trimmed statuses."""
-    return slots.valid_timeline(spread(read_parcels(spark, data_dir)))
+    return slots.valid_timeline(spread(_dated_slots(spark, data_dir)))
 
 
 def status_runs(spark: SparkSession, data_dir: str) -> DataFrame:

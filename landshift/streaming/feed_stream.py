@@ -86,7 +86,8 @@ def current_observation_updates(feed: DataFrame) -> DataFrame:
 
 def arrival_updates(feed: DataFrame) -> DataFrame:
     """Streaming aggregate: rows per receive day, normalised provider and obs_id."""
-    return (feed.withColumn("received_day", F.to_date(F.col("received_at")))
+    return (feed.withColumn("received_day", F.date_from_unix_date(
+                    F.floor(F.unix_micros(F.col("received_at")) / 86_400_000_000).cast("int")))
                 .withColumn("source", normalise_source(F.col("source")))
                 .groupBy("received_day", "source", "obs_id").agg(F.count(F.lit(1)).alias("n")))
 

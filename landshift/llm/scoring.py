@@ -203,9 +203,15 @@ def fit_ngrams(docs: DataFrame, filter_bytes: int = 128 << 20, entry_bits: int =
     words, seen = (frequent.column(i).to_numpy() for i in (0, 1))
     order = np.argsort(words.view(np.uint64))
 
-    segments = {r["segment"]: np.frombuffer(r["cells"], np.uint64) for r in built.select("segment", "cells").collect()}
-    cells = [segments.get(i, np.zeros(1, np.uint64)) for i in range(1 << SEGMENT_BITS)]
-    model = CountFilter(np.concatenate(cells), np.cumsum([0, *map(len, cells)]), words.view(np.uint64)[order], seen[order])
+    # The filter is put together segment by segment, so that the driver holds it once.
+    sizes = np.ones(1 << SEGMENT_BITS, np.int64)
+    for r in built.select("segment", (F.octet_length("cells") / 8).cast("int").alias("size")).collect():
+        sizes[r["segment"]] = r["size"]
+    starts = np.cumsum([0, *sizes])
+    cells = np.zeros(starts[-1], np.uint64)
+    for r in built.select("segment", "cells").toLocalIterator():
+        cells[starts[r["segment"]]:starts[r["segment"] + 1]] = np.frombuffer(r["cells"], np.uint64)
+    model = CountFilter(cells, starts, words.view(np.uint64)[order], seen[order])
     return NgramModel(counts, sum(r["tokens"] for r in powers), sum(r["words"] for r in powers), model)
 
 

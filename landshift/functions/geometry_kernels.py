@@ -1,8 +1,7 @@
 """Vectorised per-area geometry kernels, run as Arrow-batched pandas UDFs.
 
-Two steps cost more than linear time in an area's vertex count: finding a
-ring's self-crossings (all segment pairs) and the convex hull with its
-minimum enclosing rectangle. Spark's interpreted array lambdas spend
+Two steps cost more than linear time in an area's vertex count: finding where
+a ring meets itself and the convex hull with its minimum enclosing rectangle. Spark's interpreted array lambdas spend
 microseconds per pair there, so these two kernels run on NumPy inside
 the tasks; Spark still partitions the rows and everything else stays in
 native expressions. Inputs are flat coordinate arrays, never structs.
@@ -10,6 +9,8 @@ native expressions. Inputs are flat coordinate arrays, never structs.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql.functions import pandas_udf
@@ -18,55 +19,166 @@ from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, S
 # Segment pairs tested per NumPy block, to bound memory on long rings.
 _BLOCK_PAIRS = 2_000_000
 
-CROSSING_TYPE = ArrayType(StructType(
-    [StructField(n, IntegerType()) for n in ("ring", "i", "j")]
-    + [StructField(n, DoubleType()) for n in ("ti", "tj", "x", "y")]))
+# Distances below this share of a shape's extent count as contact.
+_TOLERANCE = 1e-12
+
+PIECE_TYPE = ArrayType(StructType([
+    StructField("ring", IntegerType()), StructField("inner", BooleanType()),
+    StructField("pts", ArrayType(StructType([StructField("x", DoubleType()), StructField("y", DoubleType())])))]))
 HULL_TYPE = StructType([StructField(n, DoubleType()) for n in ("convex_area", "length", "width")])
 
 
-def ring_self_crossings(x: np.ndarray, y: np.ndarray) -> list[tuple]:
-    """Proper crossings (i, j, ti, tj, px, py) of a closed ring's non-adjacent segments i < j."""
-    n = len(x) - 1
+def close_pairs(x0: np.ndarray, x1: np.ndarray, y0: np.ndarray, y1: np.ndarray) -> Iterator[tuple]:
+    """Pairs i < j of boxes that overlap, found along the x axis in blocks of bounded size."""
+    order = np.argsort(x0, kind="stable")
+    later = np.searchsorted(x0[order], x1[order], side="right") - np.arange(len(order)) - 1
+    ends, start = np.cumsum(later), 0
+    while start < len(order):
+        done = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, done + _BLOCK_PAIRS, side="right")))
+        many = later[start:stop]
+        first = np.repeat(np.arange(start, stop), many)
+        second = first + 1 + np.arange(len(first)) - np.repeat(np.cumsum(many) - many, many)
+        a, b = order[first], order[second]
+        near = (y0[a] <= y1[b]) & (y0[b] <= y1[a])
+        yield np.minimum(a, b)[near], np.maximum(a, b)[near]
+        start = stop
+
+
+def contacts(ax: np.ndarray, ay: np.ndarray, bx: np.ndarray, by: np.ndarray, tol: float) -> Iterator[tuple]:
+    """Where segments a-b meet: blocks of (i, j, x, y, crossing), i < j.
+
+    A crossing passes through the inside of both segments. Otherwise an end
+    of one lies on the other, within ``tol``; segments that share a stretch
+    meet at both ends of it.
+    """
+    length = np.hypot(bx - ax, by - ay)
+
+    def side(k, px, py):
+        return ((bx[k] - ax[k]) * (py - ay[k]) - (by[k] - ay[k]) * (px - ax[k])) / length[k]
+
+    def between(k, px, py):
+        along = ((bx[k] - ax[k]) * (px - ax[k]) + (by[k] - ay[k]) * (py - ay[k])) / length[k]
+        return (along >= -tol) & (along <= length[k] + tol)
+
+    for i, j in close_pairs(np.minimum(ax, bx), np.maximum(ax, bx), np.minimum(ay, by), np.maximum(ay, by)):
+        found = []
+        ends = [(j, ax[i], ay[i]), (j, bx[i], by[i]), (i, ax[j], ay[j]), (i, bx[j], by[j])]
+        off = [side(*end) for end in ends]
+        for end, d in zip(ends, off):
+            on = (np.abs(d) <= tol) & between(*end)
+            found.append((i[on], j[on], end[1][on], end[2][on], np.zeros(on.sum(), bool)))
+        cross = (np.min(np.abs(off), axis=0, initial=np.inf) > tol) & (off[0] * off[1] < 0) & (off[2] * off[3] < 0)
+        i, j, t = i[cross], j[cross], (off[0] / np.where(cross, off[0] - off[1], 1.0))[cross]
+        found.append((i, j, ax[i] + t * (bx[i] - ax[i]), ay[i] + t * (by[i] - ay[i]), np.ones(len(i), bool)))
+        yield tuple(np.concatenate(column) for column in zip(*found))
+
+
+def _distinct(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Vertices of a closed ring without the closing one, and how often each stands in a row."""
+    px, py = x[:-1], y[:-1]
+    new = np.ones(len(px), dtype=bool)
+    new[1:] = (px[1:] != px[:-1]) | (py[1:] != py[:-1])
+    at = np.flatnonzero(new)
+    times = np.diff(np.append(at, len(px)))
+    if len(at) > 1 and px[at[-1]] == px[0] and py[at[-1]] == py[0]:
+        times[0] += times[-1]
+        at, times = at[:-1], times[:-1]
+    return px[at], py[at], times
+
+
+def _area(x: np.ndarray, y: np.ndarray) -> float:
+    """Signed shoelace area of an unclosed ring near the origin; positive when counter-clockwise."""
+    return float(np.dot(x, np.roll(y, -1)) - np.dot(np.roll(x, -1), y)) / 2.0
+
+
+def _within(a: tuple, b: tuple, tol: float) -> bool:
+    """Whether unclosed ring a lies inside ring b, for rings that do not cross."""
+    (ax, ay), (bx, by) = a, b
+    if ax.min() < bx.min() - tol or ax.max() > bx.max() + tol or ay.min() < by.min() - tol or ay.max() > by.max() + tol:
+        return False
+    ex, ey = np.roll(bx, -1) - bx, np.roll(by, -1) - by
+    length = np.hypot(ex, ey)
+    for px, py in zip(np.append(ax, (ax + np.roll(ax, -1)) / 2), np.append(ay, (ay + np.roll(ay, -1)) / 2)):
+        along = np.clip((ex * (px - bx) + ey * (py - by)) / length**2, 0, 1)
+        if np.hypot(bx + along * ex - px, by + along * ey - py).min() > tol:  # a point off the other ring decides
+            above, below = by > py, by + ey > py
+            right = px < ex * (py - by) / np.where(ey != 0, ey, 1.0) + bx
+            return bool(np.count_nonzero((above != below) & right) % 2)
+    return False
+
+
+def enclosed_pieces(x: np.ndarray, y: np.ndarray) -> list[tuple[bool, np.ndarray, np.ndarray]]:
+    """What a closed ring that crosses itself encloses: (inner, x, y) of closed rings that do not cross.
+
+    The ring is cut where it meets itself and joined again without
+    crossing. Of the resulting loops, those count that border the area the
+    ring winds around, so a loop curled up inside the area is no piece of its
+    own; ``inner`` ones surround a gap. Empty when the ring crosses nowhere.
+    """
+    px, py, times = _distinct(x, y)
+    n = len(px)
     if n < 4:
         return []
-    ax, ay, bx, by = x[:-1], y[:-1], x[1:], y[1:]
-    out = []
-    rows = max(1, _BLOCK_PAIRS // n)
-    j = np.arange(n)[None, :]
-    for start in range(0, n, rows):
-        i = np.arange(start, min(n, start + rows))[:, None]
-        keep = (j > i + 1) & ~((i == 0) & (j == n - 1))
-        ex, ey = (bx - ax)[i], (by - ay)[i]
-        fx, fy = (bx - ax)[j], (by - ay)[j]
-        d1 = fx * (ay[i] - ay[j]) - fy * (ax[i] - ax[j])
-        d2 = fx * (by[i] - ay[j]) - fy * (bx[i] - ax[j])
-        d3 = ex * (ay[j] - ay[i]) - ey * (ax[j] - ax[i])
-        d4 = ex * (by[j] - ay[i]) - ey * (bx[j] - ax[i])
-        hit = keep & (d1 * d2 < 0) & (d3 * d4 < 0)
-        for r, c in zip(*np.nonzero(hit)):
-            ii, jj = int(i[r, 0]), int(c)
-            ti = d1[r, c] / (d1[r, c] - d2[r, c])
-            tj = d3[r, c] / (d3[r, c] - d4[r, c])
-            out.append((ii, jj, float(ti), float(tj), float(ax[ii] + ti * ex[r, 0]), float(ay[ii] + ti * ey[r, 0])))
-    return out
-
-
-@pandas_udf(CROSSING_TYPE)
-def _self_crossings(xs: pd.Series, ys: pd.Series, sizes: pd.Series) -> pd.Series:
-    """Per area: crossings of each closed ring with itself; rings given as flat coordinates and sizes."""
+    tol = max(np.ptp(px), np.ptp(py)) * _TOLERANCE
+    cuts, crossed = {}, False
+    for i, j, cx, cy, crossing in contacts(px, py, np.roll(px, -1), np.roll(py, -1), tol):
+        crossed |= bool(crossing.any())
+        apart = (j - i > 1) & (j - i < n - 1)
+        for k in (i, j):
+            for s, u, v in zip(k[apart].tolist(), cx[apart].tolist(), cy[apart].tolist()):
+                cuts.setdefault(s, set()).add((u, v))
+    if not cuts:
+        return []
+    walk, repeats = [], []
+    for k, start in enumerate(zip(px.tolist(), py.tolist())):
+        ends = {start, (px[(k + 1) % n], py[(k + 1) % n])}
+        inserted = sorted(cuts.get(k, set()) - ends, key=lambda p: np.hypot(p[0] - start[0], p[1] - start[1]))
+        walk += [start, *inserted]
+        repeats += [int(times[k]), *[1] * len(inserted)]
+    after = np.roll(np.arange(len(walk)), -1)
+    visits = {}
+    for position, point in enumerate(walk):
+        visits.setdefault(point, []).append(position)
+    for at in visits.values():
+        after[at] = np.roll(after[at], -1)
+    loops, seen = [], np.zeros(len(walk), bool)
+    for start in range(len(walk)):
+        loop = []
+        while not seen[start]:
+            seen[start] = True
+            loop.append(start)
+            start = after[start]
+        if len(loop) > 2:
+            lx, ly = np.array([walk[k] for k in loop]).T
+            if abs(area := _area(lx, ly)) > tol * tol:
+                loops.append((np.sign(area), lx, ly, [repeats[k] for k in loop]))
+    outside = [sum(other[0] for other in loops if other is not loop and _within(loop[1:3], other[1:3], tol))
+               for loop in loops]
+    winds = {w for out, loop in zip(outside, loops) for w in (out, out + loop[0])}
+    if not crossed and len(winds) <= 2:  # the ring only touches itself
+        return []
+    return [(out != 0, *(np.append(v := np.repeat(c, many), v[0]) for c in (lx, ly)))
+            for out, (sign, lx, ly, many) in zip(outside, loops) if out == 0 or out + sign == 0]
+
+
+def _rings(x, y, sizes) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Rings from flat coordinates and ring sizes."""
+    ends = np.cumsum(np.asarray(sizes, dtype=int))[:-1]
+    return list(zip(np.split(np.asarray(x, dtype=float), ends), np.split(np.asarray(y, dtype=float), ends)))
+
+
+@pandas_udf(PIECE_TYPE)
+def _crossed_rings(xs: pd.Series, ys: pd.Series, sizes: pd.Series) -> pd.Series:
+    """Per area: the pieces of every closed ring that crosses itself; rings given as flat coordinates and sizes."""
     result = []
     for x, y, size in zip(xs, ys, sizes):
         found = []
-        if x is not None and size is not None:
-            x, y = np.asarray(x, dtype=float), np.asarray(y, dtype=float)
-            offset = 0
-            for ring, m in enumerate(np.asarray(size, dtype=int)):
-                rx, ry = x[offset:offset + m], y[offset:offset + m]
-                offset += m
-                # Shift to the ring's first vertex so the products keep their precision.
-                for c in ring_self_crossings(rx - rx[0], ry - ry[0]):
-                    found.append({"ring": ring, "i": c[0], "j": c[1], "ti": c[2], "tj": c[3],
-                                  "x": c[4] + rx[0], "y": c[5] + ry[0]})
+        for ring, (rx, ry) in enumerate(_rings(x, y, size) if size is not None and len(size) else []):
+            # Shift to the ring's first vertex so the products keep their precision.
+            for inner, lx, ly in enclosed_pieces(rx - rx[0], ry - ry[0]):
+                found.append({"ring": ring, "inner": inner,
+                              "pts": [{"x": u, "y": v} for u, v in zip((lx + rx[0]).tolist(), (ly + ry[0]).tolist())]})
         result.append(found)
     return pd.Series(result)
 
@@ -138,104 +250,83 @@ def _hull_measures(xs: pd.Series, ys: pd.Series) -> pd.DataFrame:
 # Marked non-deterministic only so the optimizer keeps each kernel call in
 # its own projection instead of inlining it into several consumers; the
 # results are deterministic.
-self_crossings = _self_crossings.asNondeterministic()
+crossed_rings = _crossed_rings.asNondeterministic()
 hull_measures = _hull_measures.asNondeterministic()
 
 
-def _inside(px: float, py: float, x: np.ndarray, y: np.ndarray) -> bool:
-    """Even-odd ray test of a point against a closed ring."""
-    x0, y0, x1, y1 = x[:-1], y[:-1], x[1:], y[1:]
-    crosses = ((y0 > py) != (y1 > py)) & (px < (x1 - x0) * (py - y0) / np.where(y1 != y0, y1 - y0, 1.0) + x0)
-    return bool(np.count_nonzero(crosses) % 2)
-
-
-def _on_segments(px: np.ndarray, py: np.ndarray, sx: np.ndarray, sy: np.ndarray, tol: float) -> np.ndarray:
-    """Matrix: point i lies on segment j (collinear within ``tol`` and inside its extent)."""
-    ax, ay, bx, by = sx[:-1], sy[:-1], sx[1:], sy[1:]
-    ex, ey = bx - ax, by - ay
-    cross = ex[None, :] * (py[:, None] - ay[None, :]) - ey[None, :] * (px[:, None] - ax[None, :])
-    dot = ex[None, :] * (px[:, None] - ax[None, :]) + ey[None, :] * (py[:, None] - ay[None, :])
-    length2 = ex * ex + ey * ey
-    return (np.abs(cross) <= tol * np.sqrt(length2)[None, :]) & (dot >= 0) & (dot <= length2[None, :])
-
-
-def _distinct(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Ring vertices without the closing one and without consecutive repeats."""
-    px, py = x[:-1], y[:-1]
-    keep = np.ones(len(px), dtype=bool)
-    keep[1:] = (px[1:] != px[:-1]) | (py[1:] != py[:-1])
-    return px[keep], py[keep]
+def _separate_holes(touching: dict[tuple, set], parts: np.ndarray) -> bool:
+    """Whether touching rings leave the inside of each part in one piece: no chain of contacts closes."""
+    home = {}
 
+    def root(node):
+        while (up := home.get(node, node)) != node:
+            node = up
+        return node
 
-def _touches_itself(x: np.ndarray, y: np.ndarray, tol: float) -> bool:
-    """A vertex on a segment of the same ring other than its own two; consecutive repeats aside."""
-    px, py = _distinct(x, y)
-    n = len(px)
-    if n < 3:
-        return False
-    cx, cy = np.append(px, px[0]), np.append(py, py[0])
-    on = _on_segments(px, py, cx, cy, tol)
-    i = np.arange(n)[:, None]
-    j = np.arange(n)[None, :]
-    own = (j == i) | (j == (i - 1) % n)
-    return bool(np.any(on & ~own))
-
-
-def _contacts(a: tuple, b: tuple, tol: float) -> int:
-    """Distinct points where two rings touch (a vertex of one on the other)."""
-    ax, ay = _distinct(*a)
-    bx, by = _distinct(*b)
-    pts = []
-    on_b = _on_segments(ax, ay, *b, tol).any(axis=1)
-    on_a = _on_segments(bx, by, *a, tol).any(axis=1)
-    pts += [(round(float(x), 12), round(float(y), 12)) for x, y in zip(ax[on_b], ay[on_b])]
-    pts += [(round(float(x), 12), round(float(y), 12)) for x, y in zip(bx[on_a], by[on_a])]
-    return len(set(pts))
+    for ring, point in {(r, (parts[r], p)) for pair, points in touching.items() if parts[pair[0]] == parts[pair[1]]
+                        for p in points for r in pair}:
+        a, b = root(ring), root(point)
+        if a == b:
+            return False
+        home[a] = b
+    return True
 
 
 def polygon_is_valid(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, parts: np.ndarray,
                      holes: np.ndarray) -> bool:
     """Simple-features validity of closed rings (flat coordinates, ring sizes, part and hole per ring)."""
-    span = max(float(np.ptp(x)) if len(x) else 0.0, float(np.ptp(y)) if len(y) else 0.0, 1e-300)
-    tol = span * 1e-12
-    rings, offset = [], 0
-    for m in sizes:
-        rings.append((x[offset:offset + m], y[offset:offset + m]))
-        offset += m
-    for rx, ry in rings:
-        if len(rx) < 4 or hull_area(np.column_stack([rx[:-1], ry[:-1]])) == 0:
+    if min(sizes, default=0) < 4:
+        return False
+    x, y = x - x[0], y - y[0]
+    tol = max(float(np.ptp(x)), float(np.ptp(y))) * _TOLERANCE
+    rings = [_distinct(*ring)[:2] for ring in _rings(x, y, sizes)]
+    if any(len(rx) < 3 or _area(rx - rx[0], ry - ry[0]) == 0 for rx, ry in rings):
+        return False
+    many = np.array([len(rx) for rx, _ in rings])
+    ring, place = np.repeat(np.arange(len(rings)), many), np.concatenate([np.arange(m) for m in many])
+    ax, ay = (np.concatenate(c) for c in zip(*rings))
+    bx, by = (np.concatenate([np.roll(v, -1) for v in c]) for c in zip(*rings))
+    touching, shared = {}, {}
+    for i, j, px, py, crossing in contacts(ax, ay, bx, by, tol):
+        same = ring[i] == ring[j]
+        follows, wraps = same & (place[j] == place[i] + 1), same & (place[i] == 0) & (place[j] == many[ring[i]] - 1)
+        joint = (follows & (np.hypot(px - bx[i], py - by[i]) <= tol)) | (
+            wraps & (np.hypot(px - ax[i], py - ay[i]) <= tol))
+        if np.any(crossing | (same & ~joint)):
             return False
-        if abs(np.dot(rx[:-1], ry[1:]) - np.dot(rx[1:], ry[:-1])) == 0:
+        for a, b, u, v in zip(*(c[~same].tolist() for c in (i, j, px, py))):
+            point = (round(u / (1000 * tol)), round(v / (1000 * tol)))
+            shared.setdefault((a, b), set()).add(point)
+            touching.setdefault((int(ring[a]), int(ring[b])), set()).add(point)
+    if any(len(points) > 1 for points in shared.values()) or not _separate_holes(touching, parts):
+        return False
+    outer = {parts[k]: k for k in range(len(rings)) if not holes[k]}
+    inner = {part: [k for k in range(len(rings)) if holes[k] and parts[k] == part] for part in set(parts.tolist())}
+    for part, own in inner.items():
+        if part not in outer or any(not _within(rings[h], rings[outer[part]], tol) for h in own):
             return False
-        if ring_self_crossings(rx - rx[0], ry - ry[0]) or _touches_itself(rx, ry, tol):
+        if any(_within(rings[h], rings[k], tol) for h in own for k in own if h != k):
             return False
-    for a in range(len(rings)):
-        for b in range(a + 1, len(rings)):
-            ax, ay = rings[a]
-            bx, by = rings[b]
-            sa = np.column_stack([ax[:-1], ay[:-1], ax[1:], ay[1:]])
-            sb = np.column_stack([bx[:-1], by[:-1], bx[1:], by[1:]])
-            d1 = (sb[None, :, 2] - sb[None, :, 0]) * (sa[:, None, 1] - sb[None, :, 1]) - \
-                 (sb[None, :, 3] - sb[None, :, 1]) * (sa[:, None, 0] - sb[None, :, 0])
-            d2 = (sb[None, :, 2] - sb[None, :, 0]) * (sa[:, None, 3] - sb[None, :, 1]) - \
-                 (sb[None, :, 3] - sb[None, :, 1]) * (sa[:, None, 2] - sb[None, :, 0])
-            d3 = (sa[:, None, 2] - sa[:, None, 0]) * (sb[None, :, 1] - sa[:, None, 1]) - \
-                 (sa[:, None, 3] - sa[:, None, 1]) * (sb[None, :, 0] - sa[:, None, 0])
-            d4 = (sa[:, None, 2] - sa[:, None, 0]) * (sb[None, :, 3] - sa[:, None, 1]) - \
-                 (sa[:, None, 3] - sa[:, None, 1]) * (sb[None, :, 2] - sa[:, None, 0])
-            if np.any((d1 * d2 < 0) & (d3 * d4 < 0)) or _contacts(rings[a], rings[b], tol) > 1:
-                return False
-    for r, (rx, ry) in enumerate(rings):
-        if holes[r]:
-            ext = [k for k in range(len(rings)) if parts[k] == parts[r] and not holes[k]]
-            if not ext or not _inside(float(rx[:-1].mean()), float(ry[:-1].mean()), *rings[ext[0]]):
-                return False
-    exteriors = [k for k in range(len(rings)) if not holes[k]]
-    for a in exteriors:
-        for b in exteriors:
-            if a != b and _inside(float(rings[a][0][0]), float(rings[a][1][0]), *rings[b]):
-                return False
-    return True
+    return not any(_within(rings[a], rings[b], tol) and not any(_within(rings[a], rings[h], tol) for h in inner[part])
+                   for a in outer.values() for part, b in outer.items() if a != b)
+
+
+@pandas_udf(ArrayType(IntegerType()))
+def _surrounding(xs: pd.Series, ys: pd.Series, sizes: pd.Series, parts: pd.Series, holes: pd.Series) -> pd.Series:
+    """Per area and ring: for a hole, the exterior ring of its part that it lies in (-1: none); else the ring itself."""
+    result = []
+    for x, y, size, part, hole in zip(xs, ys, sizes, parts, holes):
+        if size is None or not len(size):
+            result.append([])
+            continue
+        rings = [_distinct(*ring)[:2] for ring in _rings(np.asarray(x) - x[0], np.asarray(y) - y[0], size)]
+        tol = max(float(np.ptp(x)), float(np.ptp(y))) * _TOLERANCE
+        result.append([next((k for k in range(len(rings)) if not hole[k] and part[k] == part[r] and len(rings[k][0]) > 2
+                             and _within(rings[r], rings[k], tol)), -1) if hole[r] else r for r in range(len(rings))])
+    return pd.Series(result)
+
+
+surrounding = _surrounding.asNondeterministic()
 
 
 @pandas_udf(BooleanType())

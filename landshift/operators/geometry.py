@@ -8,7 +8,7 @@ area depends only on its own vertex count.
 
 Cleaning rules: open rings are closed, and a ring that crosses itself
 is split into the closed pieces it encloses (a bow-tie becomes two
-triangles). Planar measures use UTM metres; the centroid uses degrees.
+triangles; a loop curled up inside the ring's area counts once). Planar measures use UTM metres; the centroid uses degrees.
 The two super-linear searches (self-crossings, hull) are vectorised
 kernels in ``functions.geometry_kernels``.
 """
@@ -38,11 +38,6 @@ def _pt(x: Column, y: Column) -> Column:
     return F.struct(x.alias("x"), y.alias("y"))
 
 
-def _cross(o: Column, a: Column, b: Column) -> Column:
-    """z-component of (a - o) x (b - o)."""
-    return (a["x"] - o["x"]) * (b["y"] - o["y"]) - (a["y"] - o["y"]) * (b["x"] - o["x"])
-
-
 def all_vertices(geometry: Column) -> Column:
     """Every vertex of every ring of every part."""
     return F.flatten(F.flatten(geometry))
@@ -82,56 +77,6 @@ def flat_rings(geometry: Column) -> Column:
     return F.filter(F.flatten(per_part), lambda r: F.size(r["pts"]) > 0)
 
 
-def _crossings(pts: Column, n: Column, found: Column, i: Column) -> Column:
-    """Crossings on segment i as ``struct<t, xid, x, y>``; xid is shared by both segments."""
-    on_i = F.filter(found, lambda c: (c["i"] == i) | (c["j"] == i))
-    return F.transform(on_i, lambda c: F.struct(
-        F.when(c["i"] == i, c["ti"]).otherwise(c["tj"]).alias("t"),
-        (c["i"].cast("long") * n.cast("long") + c["j"].cast("long")).alias("xid"),
-        c["x"].alias("x"), c["y"].alias("y")))
-
-
-def _loop_step(state: Column, e: Column) -> Column:
-    """Walk one vertex: a crossing seen before closes the loop back to it."""
-    stack, loops = state["stack"], state["loops"]
-    k = F.array_position(F.transform(stack, lambda s: s["xid"]), e["xid"]).cast("int")
-    closes = (e["xid"] >= 0) & (k > 0)
-    loop = F.transform(F.concat(F.slice(stack, F.greatest(k, F.lit(1)), F.size(stack) - k + 1), F.array(e)),
-                       lambda s: _pt(s["x"], s["y"]))
-    return F.when(closes, F.struct(F.slice(stack, 1, F.greatest(k, F.lit(1))).alias("stack"),
-                                   F.concat(loops, F.array(loop)).alias("loops"))) \
-            .otherwise(F.struct(F.concat(stack, F.array(e)).alias("stack"), loops.alias("loops")))
-
-
-def split_ring(pts: Column, found: Column) -> Column:
-    """A closed ring as the closed pieces it encloses; a simple ring stays whole.
-
-    ``found`` lists the ring's proper self-crossings (``struct<i, j, ti, tj,
-    x, y>``, segments i < j). Crossing points are inserted into both
-    segments, then the ring is walked once: returning to a crossing point
-    already on the stack closes a loop, which becomes a piece.
-    """
-    n = F.size(pts) - 1
-
-    def with_found(found: Column) -> Column:
-        walk = F.flatten(F.transform(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))), lambda i: F.concat(
-            F.array(F.struct(F.lit(-1).cast("long").alias("xid"), F.get(pts, i)["x"].alias("x"),
-                             F.get(pts, i)["y"].alias("y"))),
-            F.transform(F.array_sort(_crossings(pts, n, found, i)),
-                        lambda c: F.struct(c["xid"], c["x"], c["y"])))))
-        empty_loops = F.array().cast("array<array<struct<x:double,y:double>>>")
-
-        def finish(done: Column) -> Column:
-            last = F.transform(F.concat(done["stack"], F.slice(done["stack"], 1, 1)), lambda s: _pt(s["x"], s["y"]))
-            return F.concat(done["loops"], F.array(last))
-
-        split = let(walk, lambda w: F.aggregate(
-            w, F.struct(F.slice(w, 1, 0).alias("stack"), empty_loops.alias("loops")), _loop_step, finish))
-        return F.when(F.coalesce(F.size(found), F.lit(0)) == 0, F.array(pts)).otherwise(split)
-
-    return with_found(found)
-
-
 def ring_coordinates(rings: Column) -> tuple[Column, Column, Column]:
     """Flat x and y arrays of all rings, and each ring's size, for the vectorised kernels."""
     xs = F.flatten(F.transform(rings, lambda r: F.transform(r["pts"], lambda p: p["x"])))
@@ -139,12 +84,12 @@ def ring_coordinates(rings: Column) -> tuple[Column, Column, Column]:
     return xs, ys, F.transform(rings, lambda r: F.size(r["pts"]))
 
 
-def pieces(rings: Column, crossings: Column) -> Column:
-    """Closed simple pieces as ``struct<part, hole, pts>``, self-crossing rings split."""
+def pieces(rings: Column, crossed: Column) -> Column:
+    """Closed simple pieces as ``struct<part, hole, pts>``; ``crossed`` has those of self-crossing rings."""
     def ring_pieces(r: Column, idx: Column) -> Column:
-        found = F.filter(crossings, lambda c: c["ring"] == idx)
-        return F.transform(split_ring(r["pts"], found), lambda p: F.struct(
-            r["part"].alias("part"), r["hole"].alias("hole"), p.alias("pts")))
+        own = F.transform(F.filter(crossed, lambda c: c["ring"] == idx), lambda c: F.struct(
+            r["part"].alias("part"), (r["hole"] != c["inner"]).alias("hole"), c["pts"].alias("pts")))
+        return F.when(F.size(own) > 0, own).otherwise(F.array(r))
     return F.flatten(F.transform(rings, ring_pieces))
 
 
@@ -230,11 +175,6 @@ def piece_points(ps: Column) -> Column:
     return F.flatten(F.transform(ps, lambda p: p["pts"]))
 
 
-def relative(points: Column, ref: Column) -> Column:
-    """Points minus a reference point, for precision in products."""
-    return F.transform(points, lambda p: _pt(p["x"] - ref["x"], p["y"] - ref["y"]))
-
-
 def max_distance(points: Column, centre: Column) -> Column:
     """See ``_max_distance``; the first argument is evaluated once."""
     return let(points, lambda v: _max_distance(v, centre))

@@ -7,7 +7,7 @@ size check. Everything else is computed row by row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landshift.functions import geometry_kernels as kernels
@@ -36,10 +36,10 @@ def zones(kept: DataFrame) -> DataFrame:
     A non-finite area counts as the point (0, 0), as its geometry is
     replaced by that placeholder.
     """
-    verts = geo.all_vertices(F.col("geometry"))
+    verts = geo.all_vertices(placed(F.col("geometry")))
 
     def bound(fn, field):
-        return F.when(F.col("nonfinite"), F.lit(0.0)).otherwise(fn(F.transform(verts, lambda v: v[field])))
+        return fn(F.transform(verts, lambda v: v[field]))
 
     per_area = kept.select("dataset", bound(F.array_min, "x").alias("x0"), bound(F.array_max, "x").alias("x1"),
                            bound(F.array_min, "y").alias("y0"), bound(F.array_max, "y").alias("y1"))
@@ -65,7 +65,7 @@ def measure(df: DataFrame) -> DataFrame:
     """Add the thirteen shape measures; non-finite areas get 0 for all of them."""
     g = F.col("geometry")
     finite = df.withColumn("_rings", F.when(~F.col("nonfinite"), geo.flat_rings(g)))
-    staged = (finite.withColumn("_x", kernels.self_crossings(*geo.ring_coordinates(F.col("_rings"))))
+    staged = (finite.withColumn("_x", kernels.crossed_rings(*geo.ring_coordinates(F.col("_rings"))))
                 .withColumn("_ps", geo.pieces(F.col("_rings"), F.col("_x")))
                 .withColumn("_ref_deg", F.get(geo.all_vertices(g), 0))
                 .withColumn("_deg", geo.shape_sums(F.col("_ps"), F.col("_ref_deg")))
@@ -131,12 +131,16 @@ def nonfinite_geometry_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 PLACEHOLDER = "array(array(array(named_struct('x', 0D, 'y', 0D))))"
 
 
+def placed(geometry: Column) -> Column:
+    """The geometry, or the placeholder where the area's coordinates are unusable."""
+    return F.when(F.col("nonfinite"), F.expr(PLACEHOLDER)).otherwise(geometry)
+
+
 def placeholder_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dataset: kept areas, and those whose geometry becomes the point (0, 0)."""
     kept = kept_areas(read_parcels(spark, data_dir).select("area_id", "dataset", "geometry"))
-    placed = kept.withColumn("geometry", F.when(F.col("nonfinite"), F.expr(PLACEHOLDER)).otherwise(F.col("geometry")))
-    return placed.groupBy("dataset").agg(F.count(F.lit(1)).alias("n_kept"),
-                                         F.count_if(F.col("geometry") == F.expr(PLACEHOLDER)).alias("n_placeholders"))
+    return kept.withColumn("geometry", placed(F.col("geometry"))).groupBy("dataset").agg(
+        F.count(F.lit(1)).alias("n_kept"), F.count_if(F.col("geometry") == F.expr(PLACEHOLDER)).alias("n_placeholders"))
 
 
 def crs_default(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,38 +220,42 @@ def geometry_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return _single(spark, data_dir, "dataset", *MEASURES)
 
 
+def _ring_arrays(rings: Column) -> tuple[Column, ...]:
+    """Flat coordinates, sizes, parts and hole flags of rings, as the kernels take them."""
+    return (*geo.ring_coordinates(rings), F.transform(rings, lambda r: r["part"]),
+            F.transform(rings, lambda r: r["hole"]))
+
+
 def geometry_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each kept, finite geometry is a valid polygon or multipolygon (rings closed first)."""
     kept = kept_areas(read_parcels(spark, data_dir).select("area_id", "geometry")).where(~F.col("nonfinite"))
     rings = spread(kept).withColumn("_r", geo.flat_rings(F.col("geometry")))
-    xs, ys, sizes = geo.ring_coordinates(F.col("_r"))
-    parts = F.transform(F.col("_r"), lambda r: r["part"])
-    holes = F.transform(F.col("_r"), lambda r: r["hole"])
-    return rings.select("area_id", kernels.validity(xs, ys, sizes, parts, holes).alias("valid"))
+    return rings.select("area_id", kernels.validity(*_ring_arrays(F.col("_r"))).alias("valid"))
 
 
 def geometry_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept geometries with self-crossing rings split into the pieces they enclose.
 
-    Each exterior piece becomes a part; a part's holes stay with its first
-    exterior piece. Non-finite geometries become the point placeholder.
+    Each exterior piece becomes a part, with the holes that lie in it; a hole
+    outside its part is dropped. Unusable geometries become the point (0, 0).
     """
     kept = kept_areas(read_parcels(spark, data_dir).select("area_id", "dataset", "geometry"))
-    staged = (spread(kept).withColumn("_r", F.when(~F.col("nonfinite"), geo.flat_rings(F.col("geometry"))))
-              .withColumn("_x", kernels.self_crossings(*geo.ring_coordinates(F.col("_r"))))
-              .withColumn("_ps", geo.pieces(F.col("_r"), F.col("_x"))))
-    ext = F.filter(F.col("_ps"), lambda p: ~p["hole"])
-    holes_of = F.filter(F.col("_ps"), lambda p: p["hole"])
-
-    def part_of(e, i):
-        first = F.get(F.filter(ext, lambda q: q["part"] == e["part"]), 0)["pts"]
-        own = F.transform(F.filter(holes_of, lambda h: h["part"] == e["part"]), lambda h: h["pts"])
-        return F.when(first == e["pts"], F.concat(F.array(e["pts"]), own)).otherwise(F.array(e["pts"]))
-
-    placeholder = F.array(F.array(F.array(F.struct(F.lit(0.0).alias("x"), F.lit(0.0).alias("y")))))
-    repaired = F.when(F.col("nonfinite"), placeholder).otherwise(F.transform(ext, part_of))
-    return staged.select("area_id", "dataset", F.col("nonfinite").alias("placeholder"),
-                         F.coalesce(F.size(F.col("_x")), F.lit(0)).alias("n_crossings"),
-                         F.when(F.col("nonfinite"), F.lit("Point"))
-                          .when(F.size(ext) > 1, F.lit("MultiPolygon")).otherwise(F.lit("Polygon")).alias("geom_type"),
-                         repaired.alias("geometry"))
+    return repair(spread(kept)).select(
+        "area_id", "dataset", F.col("nonfinite").alias("placeholder"), "n_split_rings",
+        F.when(F.col("nonfinite"), F.lit("Point")).when(F.size("geometry") > 1, F.lit("MultiPolygon"))
+         .otherwise(F.lit("Polygon")).alias("geom_type"), "geometry")
+
+
+def repair(kept: DataFrame) -> DataFrame:
+    """Areas with their geometry repaired, and the number of rings that crossed themselves."""
+    staged = (kept.withColumn("_r", F.when(~F.col("nonfinite"), geo.flat_rings(F.col("geometry"))))
+              .withColumn("_x", kernels.crossed_rings(*geo.ring_coordinates(F.col("_r"))))
+              .withColumn("_ps", geo.pieces(F.col("_r"), F.col("_x")))
+              .withColumn("_in", kernels.surrounding(*_ring_arrays(F.col("_ps")))))
+    rings = F.arrays_zip(F.col("_ps").alias("piece"), F.col("_in").alias("owner"))
+    parts = F.filter(F.transform(F.col("_ps"), lambda p, i: F.when(~p["hole"], F.concat(
+        F.array(p["pts"]), F.transform(F.filter(rings, lambda r: r["piece"]["hole"] & (r["owner"] == i)),
+                                       lambda r: r["piece"]["pts"])))), lambda part: part.isNotNull())
+    split = F.size(F.array_distinct(F.transform(F.col("_x"), lambda c: c["ring"])))
+    return staged.select(*[c for c in kept.columns if c != "geometry"], split.alias("n_split_rings"),
+                         placed(parts).alias("geometry"))

@@ -21,6 +21,8 @@ SHAPES = {
     "two parts": ([[ring((0, 0), (10, 0), (10, 10), (0, 10), (0, 0))],
                    [ring((20, 0), (30, 0), (30, 10), (20, 10), (20, 0))]], 200, 80, 30, 10, 300, 10, 15.811388),
     "bow-tie": ([[ring((0, 0), (10, 10), (10, 0), (0, 10), (0, 0))]], 50, 48.284271, 10, 10, 100, 8, 7.071068),
+    "curled": ([[ring((0, 0), (10, 0), (10, 10), (4, 10), (4, 4), (6, 4), (6, 12), (0, 12), (0, 0))]],
+               112, 44, 12, 10, 116, 7, 7.957156),
     "clockwise": ([[ring((0, 0), (0, 30), (40, 30), (40, 0), (0, 0))]], 1200, 140, 40, 30, 1200, 5, 25),
 }
 
@@ -31,7 +33,7 @@ def measured(spark):
                            T.StructField("geometry", T.ArrayType(T.ArrayType(T.ArrayType(POINT))))])
     df = spark.createDataFrame([(k, v[0]) for k, v in SHAPES.items()], schema)
     out = (df.withColumn("rings", geo.flat_rings(F.col("geometry")))
-             .withColumn("x", K.self_crossings(*geo.ring_coordinates(F.col("rings"))))
+             .withColumn("x", K.crossed_rings(*geo.ring_coordinates(F.col("rings"))))
              .withColumn("ps", geo.pieces(F.col("rings"), F.col("x")))
              .withColumn("pts", geo.piece_points(F.col("ps")))
              .withColumn("ref", F.get(F.col("pts"), 0))

@@ -27,7 +27,7 @@ def measures(spark, geometries):
                            T.StructField("geometry", T.ArrayType(T.ArrayType(T.ArrayType(POINT))))])
     df = spark.createDataFrame(list(enumerate(geometries)), schema)
     out = (df.withColumn("rings", geo.flat_rings(F.col("geometry")))
-             .withColumn("x", K.self_crossings(*geo.ring_coordinates(F.col("rings"))))
+             .withColumn("x", K.crossed_rings(*geo.ring_coordinates(F.col("rings"))))
              .withColumn("ps", geo.pieces(F.col("rings"), F.col("x")))
              .withColumn("pts", geo.piece_points(F.col("ps")))
              .withColumn("m", geo.shape_sums(F.col("ps"), F.get(F.col("pts"), 0)))

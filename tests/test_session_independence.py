@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from landshift.operators import model as mdl
 from landshift.operators.numbering import ordered_positions
 from landshift.plans import feed_jobs, stream_jobs, timeline_jobs
-from landshift.sources.geojson import rejection_reason
+from landshift.sources.geojson import with_reason
 
 
 @pytest.mark.parametrize("job", [feed_jobs.arrival_lag_quantiles, stream_jobs.arrivals_per_day_stream])
@@ -33,7 +33,7 @@ def test_numbering_of_no_rows(spark):
 def test_nan_vertices_are_accepted(spark):
     body = '{"type": "Feature", "id": 1, "geometry": {"type": "Polygon", "coordinates": [[[NaN, NaN], [1, -Infinity]]]}, ' \
            '"properties": {}}'  # made up for this test
-    assert spark.createDataFrame([(body,)], "body string").select(rejection_reason(F.col("body"))).first()[0] is None
+    assert with_reason(spark.createDataFrame([(body,)], "body string")).first()["reason"] is None
 
 
 def test_fit_does_not_depend_on_row_order(spark):

@@ -14,28 +14,45 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landshift.session import fresh_path
 from landshift.sources.tables import site_observations, table_path
-from landshift.sources.tables_io import publish, read_current
 from landshift.streaming import feed_stream as fs
 
 
+def _consume(updates: DataFrame, root: str) -> str:
+    """Stream all available input into the changelog under ``root``; returns its path."""
+    changelog = os.path.join(root, "changelog")
+    fs.start(updates, os.path.join(root, "checkpoint"), changelog).awaitTermination()
+    return changelog
+
+
 def run_current_observations(spark: SparkSession, source: str, schema, root: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the feed into the per-observation changelog under ``root``; return current versions."""
     stream = fs.feed_stream(spark, source, schema, max_files_per_trigger)
-    q = fs.start(fs.current_observation_updates(stream), os.path.join(root, "checkpoint"),
-                 os.path.join(root, "changelog"))
-    q.awaitTermination()
-    return fs.read_changelog(spark, os.path.join(root, "changelog"), ["obs_id"])
+    changelog = _consume(fs.current_observation_updates(stream), root)
+    fs.compact_changelog(spark, changelog, ["obs_id"])
+    return fs.read_changelog(spark, changelog, ["obs_id"])
+
+
+def run_latest_status(spark: SparkSession, source: str, schema, root: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the feed and update the table of each area's latest status under ``root``; return the table.
+
+    A stopped run goes on from its checkpoint, and only areas with news change.
+    """
+    stream = fs.feed_stream(spark, source, schema, max_files_per_trigger)
+    changelog = _consume(fs.current_observation_updates(stream), root)
+    areas = fs.update_latest_status(spark, changelog, os.path.join(root, "areas"))
+    fs.compact_changelog(spark, changelog, ["obs_id"])
+    return areas
 
 
 def run_arrivals(spark: SparkSession, source: str, schema, root: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the feed into the arrivals changelog under ``root``; return the per-day counts."""
     stream = fs.feed_stream(spark, source, schema, max_files_per_trigger)
-    q = fs.start(fs.arrival_updates(stream), os.path.join(root, "checkpoint"), os.path.join(root, "changelog"))
-    q.awaitTermination()
-    log = fs.read_changelog(spark, os.path.join(root, "changelog"), ["received_day", "source", "obs_id"])
-    return fs.arrivals_per_day(log)
+    changelog, keys = _consume(fs.arrival_updates(stream), root), ["received_day", "source", "obs_id"]
+    fs.compact_changelog(spark, changelog, keys)
+    return fs.arrivals_per_day(fs.read_changelog(spark, changelog, keys))
 
 
 def stream_source(path: str) -> str:
@@ -53,10 +70,7 @@ def _source(spark: SparkSession, data_dir: str):
 def latest_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's current status from the streamed feed, published as a keyed table."""
     source, schema = _source(spark, data_dir)
-    root = fresh_path(spark, "latest_status")
-    current = run_current_observations(spark, source, schema, root)
-    publish(fs.latest_status(current), os.path.join(root, "areas"))
-    return read_current(spark, os.path.join(root, "areas"))
+    return run_latest_status(spark, source, schema, fresh_path(spark, "latest_status"))
 
 
 def status_counts_by_day_stream(spark: SparkSession, data_dir: str) -> DataFrame:

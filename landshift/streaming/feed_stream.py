@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from landshift.functions.text import parse_day_month_year, strip_ws
 from landshift.operators.evaluation import latest_per_key
 from landshift.operators.feed import UNKNOWN, normalise_source
-from landshift.sources.tables_io import current_version, publish
+from landshift.sources.tables_io import current_version, publish, read_current
 
 BATCH_COLUMN = "_batch"
 
@@ -124,3 +124,27 @@ def arrivals_per_day(arrivals: DataFrame) -> DataFrame:
     """Rows and distinct observations per receive day and provider."""
     return arrivals.groupBy("received_day", "source").agg(
         F.sum("n").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_obs"))
+
+
+def update_latest_status(spark: SparkSession, changelog: str, areas: str) -> DataFrame:
+    """Bring the area table at ``areas`` up to the changelog and return it.
+
+    Only areas that gained, lost or changed an observation since the last
+    update are computed anew; all others are carried over. Update before
+    compacting, since a moved observation's former area stands in the
+    entries that compaction drops.
+    """
+    log = _entries(spark, changelog)
+    last = log.agg(F.max(BATCH_COLUMN)).first()[0]
+    current = _latest(log, ["obs_id"])
+    if current_version(spark, areas) is None:
+        publish(latest_status(current).withColumn(BATCH_COLUMN, F.lit(last)), areas)
+        return read_current(spark, areas).drop(BATCH_COLUMN)
+    table = read_current(spark, areas)
+    covered = table.agg(F.coalesce(F.max(BATCH_COLUMN), F.lit(-1))).first()[0]
+    if last > covered:
+        news = log.where(F.col(BATCH_COLUMN) > covered).select("obs_id").distinct()
+        touched = log.join(news, "obs_id", "left_semi").select("area_id").distinct()
+        anew = latest_status(current.join(touched, "area_id", "left_semi")).withColumn(BATCH_COLUMN, F.lit(last))
+        publish(table.join(touched, "area_id", "left_anti").unionByName(anew), areas)
+    return read_current(spark, areas).drop(BATCH_COLUMN)

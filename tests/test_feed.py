@@ -86,13 +86,28 @@ def test_stream_resumes_without_double_counting(spark, sf0001):
                 os.link(os.path.join(staged[q - 1], f), os.path.join(live, f"q{q}-{f}"))
 
     deliver(1), deliver(2)
-    stream_jobs.run_current_observations(spark, live, feed.schema, root, max_files_per_trigger=1)
-    fs.compact_changelog(spark, os.path.join(root, "changelog"), ["obs_id"])
+    stream_jobs.run_latest_status(spark, live, feed.schema, root, max_files_per_trigger=1)
     deliver(3), deliver(4)
-    current = stream_jobs.run_current_observations(spark, live, feed.schema, root, max_files_per_trigger=1)
-    streamed = fs.latest_status(current).toPandas().sort_values("area_id").reset_index(drop=True)
+    areas = stream_jobs.run_latest_status(spark, live, feed.schema, root, max_files_per_trigger=1)
+    streamed = areas.toPandas().sort_values("area_id").reset_index(drop=True)
     batch = fs.latest_status(feed_jobs.deduplicate_observations(feed)).toPandas().sort_values("area_id") \
         .reset_index(drop=True)
     pd.testing.assert_frame_equal(streamed, batch, check_dtype=False)
+    current = fs.read_changelog(spark, os.path.join(root, "changelog"), ["obs_id"])
     counts = fs.status_counts_by_day(current)
     assert counts.agg(F.sum("n_obs")).collect()[0][0] == streamed.n_obs.sum()
+
+
+def test_moved_observations_leave_their_former_area(spark, tmp_path):
+    def log(batch, rows):
+        spark.createDataFrame([(o, a, d, "Greenland", datetime(2022, 1, 1 + batch)) for o, a, d in rows],
+                              "obs_id long, area_id long, observed_on string, change_status string, received_at timestamp"
+                              ).write.parquet(str(tmp_path / "log" / f"_batch={batch}"))
+        return {r["area_id"]: (r["obs_id"], r["n_obs"]) for r in fs.update_latest_status(
+            spark, str(tmp_path / "log"), str(tmp_path / "areas")).collect()}
+
+    # Made-up observations: 1 moves from area 10 to 20, and area 30 loses its only date.
+    assert log(0, [(1, 10, "1-1-2020"), (2, 10, "2-1-2019"), (3, 30, "3-1-2020")]) == {10: (1, 2), 30: (3, 1)}
+    assert log(1, [(1, 20, "1-1-2020"), (3, 30, None)]) == {10: (2, 1), 20: (1, 1)}
+    fs.compact_changelog(spark, str(tmp_path / "log"), ["obs_id"])
+    assert log(2, [(4, 10, "5-5-2021")]) == {10: (4, 2), 20: (1, 1)}

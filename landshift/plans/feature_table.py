@@ -61,11 +61,10 @@ def _table(measured: DataFrame) -> DataFrame:
     blocks = feature_blocks()
     table = areas.select("area_id", "dataset", *sorted_slot_columns(), "urban_type", "geography_type", "change_type",
                          target, *[column for block in blocks.values() for column in block])
-    names = iter(table.columns[-sum(map(len, blocks.values())):])
-    for group, block in blocks.items():
-        for _ in block:
-            table = table.withMetadata(next(names), {"group": group})
-    return table
+    groups = [group for group, block in blocks.items() for _ in block]
+    plain, derived = table.columns[:-len(groups)], table.columns[-len(groups):]
+    return table.select(*plain, *[F.col(name).alias(name, metadata={"group": group})
+                                  for name, group in zip(derived, groups)])
 
 
 def build_feature_table(parcels: DataFrame) -> DataFrame:

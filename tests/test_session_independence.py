@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from landshift.operators import model as mdl
 from landshift.operators.numbering import ordered_positions

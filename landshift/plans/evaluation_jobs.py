@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from landshift.operators import evaluation as ev
 from landshift.operators.labels import label_encode
 from landshift.sources.tables import cv_predictions, model_runs, parcels as read_parcels
+from landshift.vocab import CLASSES
 
 GROUPS = ["run_id", "fold"]
+TARGET = "target_change_type"
 METRICS = ["accuracy", "balanced_accuracy", "f1_weighted", "f1_macro"]
 
 
@@ -101,3 +103,30 @@ def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
                 .select("run_id", "run_name", "rounds", "max_depth", "learning_rate",
                         F.col("finished_at").isNotNull().alias("finished"),
                         F.coalesce(F.col("n_scored"), F.lit(0)).cast("long").alias("n_scored"), "mean_f1_weighted"))
+
+
+def disputed_labels(preds: DataFrame, parcels: DataFrame) -> DataFrame:
+    """Training areas whose label is missing, unusable or not the class that the runs' mean scores favour.
+
+    Mean scores are plain means over an area's runs, rounded to 6 decimals.
+    """
+    labels = parcels.where(F.col("dataset") == "train").select(
+        "area_id", "change_type", label_encode(F.col("change_type")).alias(TARGET))
+    scored = latest_scores_of(preds).withColumn("prediction", ev.predict_argmax(F.col("scores"))).where(
+        F.col("prediction").isNotNull())
+    means = F.array(*[F.round(F.avg(F.get("scores", F.lit(k))), 6) for k in range(len(CLASSES))])
+    runs = scored.groupBy("area_id").agg(means.alias("means"), F.count(F.lit(1)).cast("int").alias("n_runs"),
+                                         *[F.count_if(F.col("prediction") == k).alias(f"votes_{k}")
+                                           for k in range(len(CLASSES))])
+    votes = F.array(*[F.col(f"votes_{k}") for k in range(len(CLASSES))])
+    suggested = F.col("suggested_class")
+    return (runs.withColumn("suggested_class", ev.predict_argmax(F.col("means"))).join(labels, "area_id")
+                .where(~suggested.eqNullSafe(F.col(TARGET)))
+                .select("area_id", "change_type", TARGET, "suggested_class", "n_runs",
+                        F.get(votes, suggested).cast("int").alias("n_agree"),
+                        F.round(F.get("means", suggested) - F.get("means", F.col(TARGET)), 6).alias("margin")))
+
+
+def label_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training areas to relabel or check, with the class that the cross-validation runs suggest."""
+    return disputed_labels(cv_predictions(spark, data_dir), read_parcels(spark, data_dir))

@@ -10,6 +10,8 @@ its metadata, which says what the model takes as input.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
@@ -55,11 +57,11 @@ def feature_blocks() -> dict[str, list[Column]]:
     }
 
 
-def _table(measured: DataFrame) -> DataFrame:
+def _table(measured: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     areas = seq.with_sequence_columns(with_slot_arrays(measured))
     target = F.when(F.col("dataset") == "train", label_encode(F.col("change_type"))).alias(TARGET)
     blocks = feature_blocks()
-    table = areas.select("area_id", "dataset", *sorted_slot_columns(), "urban_type", "geography_type", "change_type",
+    table = areas.select("area_id", "dataset", *keep, *sorted_slot_columns(), "urban_type", "geography_type", "change_type",
                          target, *[column for block in blocks.values() for column in block])
     groups = [group for group, block in blocks.items() for _ in block]
     plain, derived = table.columns[:-len(groups)], table.columns[-len(groups):]
@@ -67,9 +69,11 @@ def _table(measured: DataFrame) -> DataFrame:
                                   for name, group in zip(derived, groups)])
 
 
-def build_feature_table(parcels: DataFrame) -> DataFrame:
+def build_feature_table(parcels: DataFrame, keep: Sequence[str] = (), file_areas: DataFrame | None = None) -> DataFrame:
     """Kept areas of all datasets with sorted slots, target and the derived feature blocks.
 
+    Further input columns named in ``keep`` are carried along; ``file_areas``
+    are all areas of the input files, where ``parcels`` are only some.
     Stops when a date, status or label column is missing, which would
     otherwise turn into default values.
     """
@@ -77,7 +81,7 @@ def build_feature_table(parcels: DataFrame) -> DataFrame:
         parcels.columns)
     if missing:
         raise ValueError(f"the area table lacks {', '.join(sorted(missing))}")
-    return _table(gj.geometry_table(parcels))
+    return _table(gj.geometry_table(parcels, file_areas), keep)
 
 
 def feature_schema(parcels: DataFrame) -> DataFrame:

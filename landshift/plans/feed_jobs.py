@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from landshift.functions.text import strip_ws
 from landshift.operators import feed as fd
+from landshift.plans.timeline_jobs import valid_timeline
 from landshift.session import fresh_path
 from landshift.sources.tables import parcels as read_parcels, site_observations
 
@@ -106,3 +108,32 @@ def monthly_index_means(spark: SparkSession, data_dir: str) -> DataFrame:
              .groupBy("area_id", "month")
              .agg(F.count(F.lit(1)).alias("n_obs"), F.count_if(ok).alias("n_valid"),
                   F.avg(bright).alias("mean_brightness"), F.avg(exg).alias("mean_exg")))
+
+
+def last_seen_by(survey: DataFrame, current: DataFrame) -> DataFrame:
+    """Each survey observation with what the feed had last observed of its area by that day.
+
+    The feed is first reduced to its last observation per area and day, so
+    an area's rows are bounded by the days of the calendar, however often
+    it was observed. One ordered pass over both then finds every match.
+    """
+    seen = F.struct(F.col("obs_id").alias("feed_obs_id"), F.col("observed_date").alias("feed_date"),
+                    strip_ws(F.coalesce(F.col("change_status"), F.lit(fd.UNKNOWN))).alias("feed_status"))
+    days = (fd.dated(current).where(F.col("area_id").isNotNull()).groupBy("area_id", "observed_date")
+              .agg(F.max_by(seen, F.struct("received_at", "obs_id")).alias("seen")))
+    both = survey.select("area_id", F.col("obs_date").alias("day"), F.struct("pos", "obs_date", "status").alias("own")) \
+                 .unionByName(days.select("area_id", F.col("observed_date").alias("day"), "seen"), allowMissingColumns=True)
+    so_far = Window.partitionBy("area_id").orderBy("day", F.col("own").isNotNull()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    matched = both.withColumn("match", F.last("seen", ignorenulls=True).over(so_far)).where(F.col("own").isNotNull())
+    known = (F.col("status") != fd.UNKNOWN) & (F.col("feed_status") != fd.UNKNOWN)
+    return matched.select("area_id", "own.*", "match.*").select(
+        "*", F.datediff("obs_date", "feed_date").alias("days_since"),
+        F.when(known, F.col("status") == F.col("feed_status")).alias("agrees"))
+
+
+def survey_feed_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dated survey status next to the feed's last observation of the area by that day."""
+    feed = site_observations(spark, data_dir)
+    current = fd.current_observations(feed, ["obs_id", "area_id", "observed_on", "change_status", "received_at"])
+    return last_seen_by(valid_timeline(spark, data_dir), current)

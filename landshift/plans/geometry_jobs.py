@@ -104,10 +104,14 @@ def measure(df: DataFrame) -> DataFrame:
     return staged.select(*keep, *cols)
 
 
-def geometry_table(parcels: DataFrame) -> DataFrame:
-    """Kept areas with their zone and the thirteen measures; other input columns are carried along."""
+def geometry_table(parcels: DataFrame, file_areas: DataFrame | None = None) -> DataFrame:
+    """Kept areas with their zone and the thirteen measures; other input columns are carried along.
+
+    ``file_areas`` holds all areas of the input files, where ``parcels``
+    are only some of them: a file's zone follows from its total bounds.
+    """
     kept = kept_areas(parcels)
-    return measure(spread(with_zone(kept, zones(kept))))
+    return measure(spread(with_zone(kept, zones(kept if file_areas is None else kept_areas(file_areas)))))
 
 
 def _single(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:

@@ -8,8 +8,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC timestamps and runtime re-planning.
+# Settings every job relies on: UTC timestamps and runtime re-planning. Recording the
+# source line of every column expression would double the time to build the feature table's plan.
 DEFAULT_CONF = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -59,28 +59,69 @@ class CapFilters:
     words: int
     deviations: float
 
-    def passed(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(row, filter) for all filters of all codes that the vectors pass, sorted."""
+    def passed(self, vectors: np.ndarray, last: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """(row, filter) for all filters that the vectors pass, sorted; only codes up to that of filter ``last``."""
         threshold = self.deviations / np.sqrt(vectors.shape[1])
-        found = [passed_filters(vectors, self.words, threshold, code) for code in range(self.codes)]
+        codes = self.codes if last is None else last // self.words ** 2 + 1
+        found = [passed_filters(vectors, self.words, threshold, code) for code in range(codes)]
         row, passed = np.concatenate(found, axis=1)
         order = np.lexsort((passed, row))
         return row[order], passed[order]
 
 
-def choose_filters(vectors: int, codes: int, filters_each: int, bucket_rows: int) -> CapFilters:
-    """Filters that ``bucket_rows`` of all vectors pass, as many per code as let a vector pass ``filters_each``."""
+def pairs_at(cosine: float, dims: int, pairs: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Random pairs of vectors with exactly this cosine."""
+    rng = np.random.default_rng([seed, dims])
+    a, b = rng.normal(size=(2, pairs, dims))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b /= np.maximum(np.linalg.norm(b, axis=1, keepdims=True), 1e-12)
+    return a, cosine * a + np.sqrt(max(0.0, 1 - cosine ** 2)) * b
+
+
+def missed_pairs(a: np.ndarray, b: np.ndarray, words: int, deviations: float, code: int) -> np.ndarray:
+    """Whether the two vectors of each pair share no filter of one code."""
+    threshold = deviations / np.sqrt(a.shape[1])
+    (row, one), (other, two) = (passed_filters(x, words, threshold, code) for x in (a, b))
+    first, width = code * words ** 2, words ** 2
+    missed = np.ones(len(a), bool)
+    missed[np.intersect1d(row * width + one - first, other * width + two - first) // width] = False
+    return missed
+
+
+def choose_filters(vectors: int, dims: int, cosine: float, miss_rate: float, filters_each: int,
+                   bucket_rows: int) -> CapFilters:
+    """Filters that ``bucket_rows`` of all vectors pass, in as many codes as ``miss_rate`` needs.
+
+    A code has as many filters as let a vector pass ``filters_each``. Filters get
+    narrower as the table grows, and a code then misses more pairs. As codes are
+    turned at random, they miss independently: codes are added until the
+    product of the shares that each misses, among random pairs at the cosine
+    limit, is at most ``miss_rate``.
+    """
     share = min(0.25, bucket_rows / max(1, vectors))
-    return CapFilters(codes, max(2, round((filters_each / share) ** 0.5)), NormalDist().inv_cdf(1 - share))
-
-
-def filter_entries(classes: DataFrame, caps: CapFilters) -> DataFrame:
-    """Rows (id, weight, vector, filter, size) for each filter that a vector passes."""
+    words, deviations = max(2, round((filters_each / share) ** 0.5)), NormalDist().inv_cdf(1 - share)
+    a, b = pairs_at(cosine, dims, 4000, seed=0)
+    if missed_pairs(a, b, words, deviations, 0).mean() > 0.97:  # few dimensions have no caps that narrow: take few wide ones
+        words = 2
+        while np.mean([missed_pairs(a, b, words, deviations, code) for code in range(10)]) > 0.8:
+            deviations -= 0.1
+    codes, missed = 0, 1.0
+    while missed > miss_rate:
+        missed *= (missed_pairs(a, b, words, deviations, codes).sum() + 1) / (len(a) + 1)
+        codes += 1
+    return CapFilters(codes, words, deviations)
+
+
+def filter_entries(classes: DataFrame, caps: dict[int, CapFilters]) -> DataFrame:
+    """Rows (id, weight, vector, filter, size) for each filter that a vector passes; ``caps`` go by vector length."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, matrix in by_length(batch.column("vector")):
-                row, passed = caps.passed(matrix)
+                if matrix.shape[1] not in caps:
+                    continue
+                row, passed = caps[matrix.shape[1]].passed(matrix)
                 ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(at)))]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(c).take(pa.array(at)) for c in ("id", "weight", "vector")),
@@ -106,7 +147,7 @@ def group_links(weights: np.ndarray, vectors: np.ndarray, caps: CapFilters, this
         linked &= parts[:, None] != parts[None]
     busy = np.flatnonzero(linked.any(axis=1))
     if len(busy):
-        row, passed = caps.passed(vectors[busy])
+        row, passed = caps.passed(vectors[busy], this)
         row, passed = row[passed < this], passed[passed < this]
         values, column = np.unique(passed, return_inverse=True)
         if len(values):
@@ -117,8 +158,8 @@ def group_links(weights: np.ndarray, vectors: np.ndarray, caps: CapFilters, this
     return linked @ weights, local_components(len(weights), a, b)
 
 
-def near_vectors(vectors: DataFrame, cosine: float = 0.95, codes: int = 6, filters_each: int = 4, bucket_rows: int = 1024,
-                 part_rows: int = 1024, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
+def near_vectors(vectors: DataFrame, cosine: float = 0.95, miss_rate: float = 1e-5, filters_each: int = 2,
+                 bucket_rows: int = 1024, part_rows: int = 1024, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """Link vectors whose cosine, in double precision, is ``cosine`` or more, and group them.
 
     Returns one row per input row: the id column, ``n_links`` (other rows
@@ -127,12 +168,14 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, codes: int = 6, filte
     links of each other. Only vectors of one length are compared; null and zero
     vectors, ones with null or non-finite components and rows without an id
     link with nothing. Every link found is verified. A link is missed when its
-    two vectors share no filter of any of the ``codes`` codes; with the defaults
-    that is rarer than one in 100,000 links.
+    two vectors share no filter; the number of filters follows from the table, so
+    that this is expected for at most ``miss_rate`` of the links at the cosine
+    limit, and for fewer of the closer ones.
     """
     good = usable_vectors(vectors, id_column, vector_column)
     classes = settle(good.groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("weight")))
-    caps = choose_filters(classes.count(), codes, filters_each, bucket_rows)
+    lengths = classes.groupBy(F.size("vector").alias("size")).count().where("count > 1").collect()
+    caps = {r["size"]: choose_filters(r["count"], r["size"], cosine, miss_rate, filters_each, bucket_rows) for r in lengths}
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, GROUP):
@@ -144,7 +187,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, codes: int = 6, filte
             for a, b in zip(cuts, cuts[1:]):
                 at, matrix = matrices[keys[0, a]]
                 rows = matrix[np.searchsorted(at, a):np.searchsorted(at, b)]
-                links, root = group_links(weights[a:b], rows, caps, keys[1, a], part[a:b], keys[2, a] != keys[3, a], cosine)
+                links, root = group_links(weights[a:b], rows, caps[keys[0, a]], keys[1, a], part[a:b],
+                                          keys[2, a] != keys[3, a], cosine)
                 some = np.flatnonzero(links)
                 found.append(np.stack([ids[a:b][some], ids[a:b][root[some]], links[some]]))
             node, to, links = np.concatenate(found, axis=1)

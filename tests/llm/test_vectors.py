@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from landshift.llm.buckets import local_components
-from landshift.llm.capfilter import near_vectors
+from landshift.llm.capfilter import choose_filters, missed_pairs, near_vectors, pairs_at
 from landshift.llm.components import connected_components
 from landshift.llm.forest import nearest_vectors
 
@@ -41,6 +41,16 @@ def test_near_vectors_equal_brute_force(spark, rows):
     assert near_vectors(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("vectors, dims", [(80_000, 64), (1_000_000, 64), (5_000_000, 64), (1_000_000, 2)])
+def test_close_pairs_share_a_filter_in_large_tables(vectors, dims):
+    caps = choose_filters(vectors, dims, 0.95, 1e-5, 2, 1024)
+    a, b = pairs_at(0.95, dims, 20_000, seed=1)
+    for code in range(caps.codes):
+        missed = missed_pairs(a, b, caps.words, caps.deviations, code)
+        a, b = a[missed], b[missed]
+    assert len(a) <= 2
+
+
 def test_nearest_vectors_exact_when_all_leaves_are_searched(spark, rows):
     rows, good = rows
     x = np.array([r[1] for r in rows[:good]], float)

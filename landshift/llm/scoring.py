@@ -4,8 +4,8 @@ The filter stores how often each word and word pair occurs in the training
 texts, rounded down to a power of two: an n-gram seen c times is entered once
 for each of the levels 1, 2, ... up to floor(log2 c) + 1. Its count is read
 back by probing level after level until one is missing, so no n-gram is ever
-stored. The filter is small enough to go to every worker, where it gives
-smoothed probabilities for any text.
+stored. The filter goes to every worker in slices of bounded size, one for
+each pass over the texts, and gives smoothed probabilities for any text.
 
 Exact word counts are needed too, for the plain score that the model is held
 against. Frequent words travel with the filter; the others are looked up in a
@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,16 +73,9 @@ def places(keys: np.ndarray, level: np.ndarray | int, starts: np.ndarray) -> tup
     return cell, bits
 
 
-def build_segment(keys: np.ndarray, counts: np.ndarray, entry_bits: int, most_cells: int) -> np.ndarray:
-    """Filter cells for the n-grams of one segment.
-
-    Where a segment would outgrow ``most_cells``, the n-grams with the lowest
-    counts stay out, down to the level at which the rest fits.
-    """
+def build_segment(keys: np.ndarray, counts: np.ndarray, entry_bits: int) -> np.ndarray:
+    """Filter cells for the n-grams of one segment."""
     levels = np.log2(counts).astype(np.int64) + 1
-    entries = np.cumsum(np.bincount(levels, levels)[::-1])[::-1]  # entries of n-grams at this level and above
-    least = int(np.argmax(np.append(entries, 0) * entry_bits <= most_cells * 64))
-    keys, levels = keys[levels >= least], levels[levels >= least]
     cells = np.zeros(max(1, int(levels.sum()) * entry_bits // 64), np.uint64)
     starts = np.zeros((1 << SEGMENT_BITS) + 1, np.int64)
     for level in range(1, int(levels.max(initial=0)) + 1):
@@ -95,7 +88,10 @@ def build_segment(keys: np.ndarray, counts: np.ndarray, entry_bits: int, most_ce
 
 @dataclass(frozen=True)
 class CountFilter:
-    """``cells`` of all segments in a row, where each starts, and exact counts of the frequent words."""
+    """``cells`` of some segments in a row, where each starts, and exact counts of the frequent words.
+
+    Segments that it does not hold have no cells.
+    """
 
     cells: np.ndarray
     starts: np.ndarray
@@ -103,8 +99,10 @@ class CountFilter:
     frequent_counts: np.ndarray
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
-        """Count level of each key, 0 where it was not seen, by probing level after level."""
-        found, left, level = np.zeros(len(keys), np.int64), np.arange(len(keys)), 0
+        """Count level of each key, 0 where it was not seen or is not held, by probing level after level."""
+        held = np.diff(self.starts) > 0
+        found, left, level = np.zeros(len(keys), np.uint8), np.flatnonzero(
+            held[(keys >> np.uint64(64 - SEGMENT_BITS)).astype(np.intp)]), 0
         while len(left):
             level += 1
             cell, bits = places(keys[left], level, self.starts)
@@ -122,12 +120,40 @@ class CountFilter:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """Exact word counts as a table of (word, seen), the tokens and distinct tokens in all, and the filter."""
+    """Exact word counts as a table of (word, seen), the tokens and distinct tokens in all, and the filter.
+
+    The filter is a table of (segment, cells) with the number of cells of each
+    segment; ``slices`` are the ranges of segments that are sent out together.
+    """
 
     counts: DataFrame
     tokens: int
     distinct: int
-    filter: CountFilter
+    segments: DataFrame
+    sizes: np.ndarray
+    slices: list[tuple[int, int]]
+    frequent: np.ndarray
+    frequent_counts: np.ndarray
+
+    def load(self, first: int, end: int) -> CountFilter:
+        """The filter of a range of segments, put together one by one, so that the driver holds it once."""
+        inside = np.arange(len(self.sizes))
+        starts = np.cumsum([0, *np.where((inside >= first) & (inside < end), self.sizes, 0)])
+        cells = np.zeros(starts[-1], np.uint64)
+        for r in self.segments.where(F.col("segment").between(first, end - 1)).toLocalIterator():
+            cells[starts[r["segment"]]:starts[r["segment"] + 1]] = np.frombuffer(r["cells"], np.uint64)
+        return CountFilter(cells, starts, self.frequent, self.frequent_counts)
+
+
+def cut_slices(sizes: np.ndarray, most_cells: int) -> list[tuple[int, int]]:
+    """Ranges of segments of at most ``most_cells`` cells, or of one segment; together they hold all."""
+    cuts, held = [0], 0
+    for segment, size in enumerate(sizes.tolist()):
+        if held and held + size > most_cells:
+            cuts.append(segment)
+            held = 0
+        held += size
+    return list(zip(cuts, [*cuts[1:], len(sizes)]))
 
 
 def count_ngrams(docs: DataFrame, text_column: str) -> DataFrame:
@@ -162,14 +188,11 @@ def fit_ngrams(docs: DataFrame, filter_bytes: int = 128 << 20, entry_bits: int =
                text_column: str = "text") -> NgramModel:
     """Count the words and word pairs of all training texts and build the filter.
 
-    The filter takes ``entry_bits`` bits per entry and never more than
-    ``filter_bytes``; a larger corpus keeps out its rarest n-grams, which then
-    count as unseen in the model but not in the exact counts. At most
-    ``frequent_words`` words are sent along with exact counts. Null and empty
+    The filter takes ``entry_bits`` bits per entry and holds every n-gram. It is
+    sent out in slices of ``filter_bytes``, and scoring takes one pass over the
+    texts for each. At most ``frequent_words`` words are sent along with exact counts. Null and empty
     texts are an end alone.
     """
-    most_cells = filter_bytes // 8 >> SEGMENT_BITS
-
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [(b.column(1).to_numpy(), b.column(2).to_numpy()) for b in batches if b.num_rows]
         if not parts:
@@ -185,7 +208,7 @@ def fit_ngrams(docs: DataFrame, filter_bytes: int = 128 << 20, entry_bits: int =
             words = keys[a:b] & np.uint64(1) == 0
             yield pa.RecordBatch.from_arrays(
                 [pa.array([int(segment[a])], pa.int32()),
-                 pa.array([build_segment(keys[a:b], seen[a:b], entry_bits, most_cells).tobytes()]),
+                 pa.array([build_segment(keys[a:b], seen[a:b], entry_bits).tobytes()]),
                  pa.array([keys[a:b][words].view(np.int64)], pa.list_(pa.int64())),
                  pa.array([seen[a:b][words]], pa.list_(pa.int64()))], ["segment", "cells", "words", "seen"])
 
@@ -203,39 +226,39 @@ def fit_ngrams(docs: DataFrame, filter_bytes: int = 128 << 20, entry_bits: int =
     words, seen = (frequent.column(i).to_numpy() for i in (0, 1))
     order = np.argsort(words.view(np.uint64))
 
-    # The filter is put together segment by segment, so that the driver holds it once.
-    sizes = np.ones(1 << SEGMENT_BITS, np.int64)
+    sizes = np.zeros(1 << SEGMENT_BITS, np.int64)
     for r in built.select("segment", (F.octet_length("cells") / 8).cast("int").alias("size")).collect():
         sizes[r["segment"]] = r["size"]
-    starts = np.cumsum([0, *sizes])
-    cells = np.zeros(starts[-1], np.uint64)
-    for r in built.select("segment", "cells").toLocalIterator():
-        cells[starts[r["segment"]]:starts[r["segment"] + 1]] = np.frombuffer(r["cells"], np.uint64)
-    model = CountFilter(cells, starts, words.view(np.uint64)[order], seen[order])
-    return NgramModel(counts, sum(r["tokens"] for r in powers), sum(r["words"] for r in powers), model)
+    return NgramModel(counts, sum(r["tokens"] for r in powers), sum(r["words"] for r in powers),
+                      built.select("segment", "cells"), sizes, cut_slices(sizes, filter_bytes // 8),
+                      words.view(np.uint64)[order], seen[order])
+
 
+def look_up(model: CountFilter, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Exact count of each token (-1 where unknown here), and the count levels of the others and of all pairs."""
+    words, at = np.unique(tokens, return_inverse=True)
+    exact, level = model.exact(words), np.zeros(len(words), np.uint8)
+    level[exact < 0] = model.levels(words[exact < 0])
+    return exact[at], np.stack([level[at], model.levels(pair_keys(tokens))], axis=1)
 
-def score_tokens(model: CountFilter, tokens: np.ndarray, starts: np.ndarray, total: int, distinct: int) -> tuple:
-    """Exact counts (-1 where unknown here) and log10 probabilities, one row for each of ``PAIR_SHARES``.
+
+def score_tokens(exact: np.ndarray, levels: np.ndarray, end: int, starts: np.ndarray, total: int,
+                 distinct: int) -> np.ndarray:
+    """log10 probabilities of tokens, one row for each of ``PAIR_SHARES``; ``end`` is the count of ends.
 
     A pair estimate counts only where the pair before was known too: copied
     passages gain from it, while the filter's rare false hits hardly matter.
     """
-    words, at = np.unique(tokens, return_inverse=True)
-    exact = model.exact(words)
-    level = model.levels(words[exact < 0])
-    low, high = exact.astype(float), exact.astype(float)
-    low[exact < 0], high[exact < 0] = np.where(level, 2.0 ** (level - 1), 0), 2.0 ** level - 1
-    alone = ((low + 0.1) / (total + 0.1 * (distinct + 1)))[at]
-    end = model.exact(np.array([END]))[0]
-    before = np.concatenate([[max(end, 1)], high[at[:-1]]])
+    least, most = np.where(levels, 2.0 ** (levels.astype(float) - 1), 0).T, 2.0 ** levels[:, 0].astype(float) - 1
+    low, high = np.where(exact < 0, least[0], exact), np.where(exact < 0, most, exact)
+    alone = (low + 0.1) / (total + 0.1 * (distinct + 1))
+    before = np.concatenate([[max(end, 1)], high[:-1]])
     before[starts[1:]] = max(end, 1)
-    level = model.levels(pair_keys(tokens))
-    pair = np.where(level, 2.0 ** (level - 1), 0) / np.maximum(before, 1)
-    known = np.concatenate([[False], level[:-1] > 0])
+    pair = least[1] / np.maximum(before, 1)
+    known = np.concatenate([[False], levels[:-1, 1] > 0])
     known[starts] = False
     share = np.where(known, np.array(PAIR_SHARES)[:, None], 0)
-    return exact[at], np.log10(share * np.minimum(pair, 1) + (1 - share) * alone)
+    return np.log10(share * np.minimum(pair, 1) + (1 - share) * alone)
 
 
 def score_documents(docs: DataFrame, model: NgramModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -249,7 +272,7 @@ def score_documents(docs: DataFrame, model: NgramModel, id_column: str = "doc_id
     and far above it where its word order is known. Null and empty texts are an
     end alone, ids may repeat or be null, and other columns are not carried.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model.filter)
+    context = docs.sparkSession.sparkContext
     total, distinct = model.tokens, model.distinct
     scale = np.log10(total + 0.1 * (distinct + 1))
     schema = T.StructType([
@@ -258,38 +281,56 @@ def score_documents(docs: DataFrame, model: NgramModel, id_column: str = "doc_id
         T.StructField("plain", T.DoubleType()), T.StructField("paired", T.ArrayType(T.DoubleType())),
         T.StructField("rare", T.ArrayType(T.LongType()))])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, row = WordHashes(), TaskContext.get().partitionId() << 36
-
-        def score(ids: pa.Array, held: list[np.ndarray], lengths: list[int]) -> pa.RecordBatch:
-            nonlocal row
-            tokens, starts = np.concatenate(held), np.cumsum([0, *lengths[:-1]])
-            exact, paired = score_tokens(shared.value, tokens, starts, total, distinct)
-            frequent = exact >= 0
-            plain = np.where(frequent, np.log10(np.maximum(exact, 0) + 0.1) - scale, 0)
-            rare = np.add.reduceat((~frequent).astype(np.int64), starts)
-            row += len(lengths)
-            return pa.RecordBatch.from_arrays([
-                pa.array(np.arange(row - len(lengths), row)), ids, pa.array(lengths, pa.int64()),
-                pa.array(np.add.reduceat(frequent.astype(np.int64), starts)), pa.array(np.add.reduceat(plain, starts)),
-                pa.array(np.add.reduceat(paired, starts, axis=1).T.tolist(), pa.list_(pa.float64())),
-                pa.ListArray.from_arrays(np.cumsum([0, *rare]).astype(np.int32), pa.array(tokens[~frequent].view(np.int64)))],
-                schema.names)
-
-        for batch in batches:
-            first, held, lengths, size = 0, [], [], 0
-            for i, text in enumerate(batch.column(1)):
-                runs = hashes.tokens(text.as_py() or b"")
-                held += runs
-                lengths.append(sum(map(len, runs)))
-                size += lengths[-1]
-                if size >= SCORE_TOKENS:
-                    yield score(batch.column(0).slice(first, len(lengths)), held, lengths)
-                    first, held, lengths, size = i + 1, [], [], 0
-            if lengths:
-                yield score(batch.column(0).slice(first, len(lengths)), held, lengths)
-
-    scored = settle(docs.select(F.col(id_column), F.col(text_column).cast("binary")).mapInArrow(run, schema))
+    def passing(shared: Broadcast, last: bool):
+        """One pass over (id, text, levels found so far): adds the levels of a slice, or with the last one scores."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            hashes, row = WordHashes(), TaskContext.get().partitionId() << 36
+
+            def finish(texts: pa.RecordBatch, held: list[np.ndarray], lengths: list[int]) -> pa.RecordBatch:
+                nonlocal row
+                tokens, starts = np.concatenate(held), np.cumsum([0, *lengths[:-1]])
+                exact, levels = look_up(shared.value, tokens)
+                if texts.num_columns > 2:
+                    levels += np.frombuffer(b"".join(x.as_py() for x in texts.column(2)), np.uint8).reshape(-1, 2)
+                if not last:
+                    ends = np.cumsum([0, *lengths], dtype=np.int32) * np.int32(2)
+                    found = pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(ends), pa.py_buffer(levels)])
+                    return pa.RecordBatch.from_arrays([texts.column(0), texts.column(1), found], ["id", "text", "levels"])
+                paired = score_tokens(exact, levels, shared.value.exact(np.array([END]))[0], starts, total, distinct)
+                frequent = exact >= 0
+                plain = np.where(frequent, np.log10(np.maximum(exact, 0) + 0.1) - scale, 0)
+                rare = np.add.reduceat((~frequent).astype(np.int64), starts)
+                row += len(lengths)
+                return pa.RecordBatch.from_arrays([
+                    pa.array(np.arange(row - len(lengths), row)), texts.column(0), pa.array(lengths, pa.int64()),
+                    pa.array(np.add.reduceat(frequent.astype(np.int64), starts)), pa.array(np.add.reduceat(plain, starts)),
+                    pa.array(np.add.reduceat(paired, starts, axis=1).T.tolist(), pa.list_(pa.float64())),
+                    pa.ListArray.from_arrays(np.cumsum([0, *rare]).astype(np.int32), pa.array(tokens[~frequent].view(np.int64)))],
+                    schema.names)
+
+            for batch in batches:
+                first, held, lengths, size = 0, [], [], 0
+                for i, text in enumerate(batch.column(1)):
+                    runs = hashes.tokens(text.as_py() or b"")
+                    held += runs
+                    lengths.append(sum(map(len, runs)))
+                    size += lengths[-1]
+                    if size >= SCORE_TOKENS:
+                        yield finish(batch.slice(first, len(lengths)), held, lengths)
+                        first, held, lengths, size = i + 1, [], [], 0
+                if lengths:
+                    yield finish(batch.slice(first, len(lengths)), held, lengths)
+
+        return run
+
+    scored = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
+    between = T.StructType([schema["id"], T.StructField("text", T.BinaryType()), T.StructField("levels", T.BinaryType())])
+    for at, (first, end) in enumerate(model.slices, 1):
+        last = at == len(model.slices)
+        shared = context.broadcast(model.load(first, end))
+        scored = settle(scored.mapInArrow(passing(shared, last), schema if last else between))
+        shared.unpersist()
     rare = scored.select("row", F.explode("rare").alias("word")).join(model.counts, "word", "left").groupBy("row").agg(
         F.count("seen").alias("seen_rare"),
         F.sum(F.log10(F.coalesce("seen", F.lit(0)) + 0.1) - F.lit(float(scale))).alias("plain_rare"))

@@ -52,12 +52,20 @@ def test_filter_returns_count_levels():
     rng = np.random.default_rng(0)
     keys = np.unique(rng.integers(0, 1 << (64 - SEGMENT_BITS), 20_000, dtype=np.uint64))
     counts = rng.integers(1, 300, len(keys))
-    cells = build_segment(keys[::2], counts[::2], 10, 1 << 20)
+    cells = build_segment(keys[::2], counts[::2], 10)
     starts = np.full((1 << SEGMENT_BITS) + 1, len(cells))
     starts[0] = 0
     model = CountFilter(cells, starts, np.zeros(0, np.uint64), np.zeros(0, np.int64))
     level = np.log2(counts).astype(int) + 1
     found = model.levels(keys)
     assert (found[::2] >= level[::2]).all() and (found[::2] == level[::2]).mean() > 0.95 and (found[1::2] > 0).mean() < 0.05
-    small = build_segment(keys, counts, 10, 500)  # keeps the most frequent
-    assert len(small) <= 500
+
+
+def test_small_slices_keep_every_ngram(spark):
+    rng = random.Random(3)
+    rows = [(i, " ".join(f"w{rng.randrange(3000)}" for _ in range(rng.randrange(200)))) for i in range(60)] + [(60, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    whole, cut = (fit_ngrams(docs, filter_bytes=n, frequent_words=50) for n in (1 << 27, 1 << 13))
+    assert len(whole.slices) == 1 and len(cut.slices) > 2
+    assert max(cut.sizes[a:b].sum() for a, b in cut.slices) <= 1 << 10
+    assert sorted(score_documents(docs, cut).collect()) == sorted(score_documents(docs, whole).collect())

@@ -6,9 +6,8 @@ floor(k / w) and must be placed before slot ceil((k + 1) / w). Taking the
 released block with the earliest deadline for every slot (Pfair scheduling)
 keeps each source within one block of its exact share at every point.
 
-Shares are whole numbers of slots per cycle, so the schedule repeats: it is
-worked out for one cycle and holds for any number of blocks. When a source
-runs dry, the others go on with their weights scaled up.
+When a source runs dry, the others go on with their weights scaled up: time
+then passes faster for them, and none loses its place.
 """
 
 from __future__ import annotations
@@ -16,82 +15,59 @@ from __future__ import annotations
 import heapq
 from collections.abc import Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landshift.llm.components import settle
 from landshift.llm.frames import unused
 
+#: Up to so many blocks, the schedule goes to every worker; a longer one is joined by shuffling.
+BROADCAST_BLOCKS = 1 << 20
 
-def cycle_order(quotas: list[int]) -> list[tuple[int, int]]:
-    """(source, block) for each slot of a cycle in which source i places ``quotas[i]`` blocks."""
-    slots = sum(quotas)
-    waiting = [(0, -(-slots // q), i, 0) for i, q in enumerate(quotas) if q]  # release, deadline, source, block
-    heapq.heapify(waiting)
-    ready, order = [], []
+
+def schedule(blocks: list[int], weights: list[float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Source, block number and the source's share at that point, for every slot of the output.
+
+    Sources of weight zero come when the others are used up.
+    """
+    total = sum(weights[i] for i, n in enumerate(blocks) if n) or 1.0
+    pace = [max(w / total, 1e-12) for w in weights]
+    waiting = [(0.0, i, 0) for i, n in enumerate(blocks) if n]  # release, source, block
+    ready: list[tuple[float, int, int]] = []  # deadline, source, block
+    active, time = sum(pace[i] for _, i, _ in waiting), 0.0
+    slots = sum(blocks)
+    sources, numbers, shares = np.zeros(slots, np.int32), np.zeros(slots, np.int64), np.zeros(slots)
     for slot in range(slots):
-        while waiting and waiting[0][0] <= slot:
-            _, deadline, source, block = heapq.heappop(waiting)
-            heapq.heappush(ready, (deadline, source, block))
+        time += 1 / active
+        while waiting and (waiting[0][0] < time - 1e-9 or not ready):
+            _, source, block = heapq.heappop(waiting)
+            heapq.heappush(ready, ((block + 1) / pace[source], source, block))
         _, source, block = heapq.heappop(ready)
-        order.append((source, block))
-        block += 1
-        if block < quotas[source]:
-            release, deadline = block * slots // quotas[source], -(-(block + 1) * slots // quotas[source])
-            heapq.heappush(waiting, (release, deadline, source, block))
-    return order
-
-
-def cycle_quotas(weights: list[float], slots: int) -> list[int]:
-    """Whole blocks per cycle, at least one each, by largest remainder."""
-    total = sum(weights)
-    exact = [w / total * slots for w in weights]
-    quotas = [max(1, int(x)) for x in exact]
-    spare = sorted(range(len(weights)), key=lambda i: int(exact[i]) - exact[i])
-    for i in spare[:max(0, slots - sum(quotas))]:
-        quotas[i] += 1
-    return quotas
-
-
-def schedule(blocks: list[int], weights: list[float], slots: int) -> list[tuple[int, int, int, int, int, list[int]]]:
-    """Stretches of the output, each repeating one cycle until a source runs dry.
-
-    One row (source, first block, end block, first slot, slots per cycle,
-    places) per stretch and source; ``places`` are the slots of the source's
-    blocks within a cycle. At most two stretches per source are made.
-    """
-    done, start, rows = [0] * len(blocks), 0, []
-    while active := [i for i, n in enumerate(blocks) if done[i] < n]:
-        quotas = cycle_quotas([weights[i] for i in active], max(slots, len(active)))
-        left = [blocks[i] - done[i] for i in active]
-        cycles = min(n // q for n, q in zip(left, quotas))
-        if not cycles:  # a last, shorter cycle uses up what the ending sources still have
-            cycles, quotas = 1, [min(n, q) for n, q in zip(left, quotas)]
-        places: list[list[int]] = [[] for _ in active]
-        for slot, (source, _) in enumerate(cycle_order(quotas)):
-            places[source].append(slot)
-        for i, quota, at in zip(active, quotas, places):
-            rows.append((i, done[i], done[i] + cycles * quota, start, sum(quotas), at))
-            done[i] += cycles * quota
-        start += cycles * sum(quotas)
-    return rows
+        sources[slot], numbers[slot], shares[slot] = source, block, pace[source] / active
+        if block + 1 < blocks[source]:
+            heapq.heappush(waiting, ((block + 1) / pace[source], source, block + 1))
+        else:
+            active = max(active - pace[source], 1e-12)
+    return sources, numbers, shares
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = None, volume_power: float = 0.5,
-                block_bytes: int = 1 << 16, cycle_slots: int = 1000, id_column: str = "doc_id",
-                text_column: str = "text", source_column: str = "source") -> DataFrame:
+                block_bytes: int = 1 << 16, id_column: str = "doc_id", text_column: str = "text",
+                source_column: str = "source") -> DataFrame:
     """Give every document its place in a mixture of the sources.
 
     ``weights`` are the target shares of text volume, in any unit. When it is
     not given, a source's weight is its volume to the power ``volume_power``,
     which favours small sources; a source missing from it counts 1. Documents
-    are taken in hashed order within their source; the number of sources must
-    fit the driver, that of documents need not.
+    are taken in hashed order within their source; the blocks are
+    scheduled on the driver, which holds a few numbers for each.
 
     Returns all input columns and ``mix_slot`` (the block's slot in the
     output), ``mix_offset`` (where the document starts in its block, in
     bytes), ``mix_block`` (the block's number within the source) and
-    ``mix_share`` (the source's share of the slots around it). Sorting by slot
+    ``mix_share`` (the source's target share among the sources left there). Sorting by slot
     and offset gives the mixture. No row is dropped or repeated: when a source
     is used up the others go on. Null sources form a source of their own, a
     text takes its UTF-8 bytes and one more (null: one), and input columns of
@@ -118,10 +94,13 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     targets = [r["bytes"] ** volume_power if weights is None else float(weights.get(None if r[1] else r[0], 1.0))
                for r in totals]
     blocks = [-(-r["bytes"] // block_bytes) for r in totals]
-    plan = spark.createDataFrame(
-        [(totals[i][0], totals[i][1], *rest) for i, *rest in schedule(blocks, targets, cycle_slots)],
-        f"`{name}` string, `{missing}` boolean, first_block long, end_block long, first_slot long, cycle long, "
-        "places array<int>")
+    sources, numbers, shares = schedule(blocks, targets)
+    plan = spark.createDataFrame(pa.table({
+        name: pa.array([r[0] for r in totals], pa.string()).take(pa.array(sources)),
+        missing: pa.array([r[1] for r in totals], pa.bool_()).take(pa.array(sources)),
+        "mix_block": numbers, "mix_slot": np.arange(len(sources)), "mix_share": shares}))
+    if len(sources) <= BROADCAST_BLOCKS:
+        plan = F.broadcast(plan)
 
     running = Window.partitionBy(*source, bucket).orderBy(order, id_column).rowsBetween(Window.unboundedPreceding, -1)
     kept = [F.col(f"d.`{c}`") for c in docs.columns]
@@ -129,13 +108,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
         before.alias("b"), [*source, bucket]).select(
         *kept, *source, (F.col(f"d.{position}") + F.col("b.before")).alias(position))
     block = F.floor(F.col(f"d.{position}") / block_bytes)
-    within, quota = block - F.col("p.first_block"), F.size("p.places")
     return placed.alias("d").join(
-        F.broadcast(plan.alias("p")), (F.col(f"d.{name}") == F.col(f"p.{name}"))
-        & (F.col(f"d.{missing}") == F.col(f"p.{missing}"))
-        & (block >= F.col("p.first_block")) & (block < F.col("p.end_block"))).select(
-        *kept,
-        (F.col("p.first_slot") + F.floor(within / quota) * F.col("p.cycle")
-         + F.get("p.places", (within % quota).cast("int"))).alias("mix_slot"),
-        (F.col(f"d.{position}") % block_bytes).alias("mix_offset"), block.alias("mix_block"),
-        (quota / F.col("p.cycle")).alias("mix_share"))
+        plan.alias("p"), (F.col(f"d.{name}") == F.col(f"p.{name}")) & (F.col(f"d.{missing}") == F.col(f"p.{missing}"))
+        & (block == F.col("p.mix_block"))).select(
+        *kept, "p.mix_slot", (F.col(f"d.{position}") % block_bytes).alias("mix_offset"), "p.mix_block", "p.mix_share")

@@ -2,31 +2,42 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from landshift.llm.mixing import cycle_order, cycle_quotas, mix_sources, schedule
+from landshift.llm.mixing import mix_sources, schedule
 
 
-@given(st.lists(st.floats(0.01, 10), min_size=1, max_size=12))
-@settings(max_examples=60, deadline=None)
-def test_less_than_one_block_off_at_every_slot(weights):
-    quotas = cycle_quotas(weights, 200)
-    assert sum(quotas) >= 200 and min(quotas) >= 1
-    placed = Counter()
-    for slot, (source, block) in enumerate(cycle_order(quotas), 1):
-        assert block == placed[source]
+def most_off(blocks, weights):
+    """Furthest that a source gets from its exact share, in blocks, until the first one runs dry."""
+    placed, worst = np.zeros(len(blocks)), 0
+    share = np.array(weights) / sum(weights)
+    for slot, source in enumerate(schedule(blocks, weights)[0], 1):
         placed[source] += 1
-        assert all(abs(placed[i] - q * slot / sum(quotas)) < 1 for i, q in enumerate(quotas))
+        worst = max(worst, np.abs(placed - share * slot).max())
+        if placed[source] == blocks[source]:
+            return worst
+
+
+@given(st.lists(st.tuples(st.integers(1, 400), st.floats(0.01, 10)), min_size=1, max_size=12))
+@settings(max_examples=60, deadline=None)
+def test_less_than_one_block_off_at_every_slot(sources):
+    assert most_off(*map(list, zip(*sources))) < 1 + 1e-6
+
+
+def test_small_source_keeps_its_share_until_it_runs_dry():
+    sources, _, shares = schedule([20, 533] + [120] * 8, [20 ** 0.5, 533 ** 0.5] + [120 ** 0.5] * 8)
+    last = np.flatnonzero(sources == 0)[-1] + 1
+    assert 20 / last == pytest.approx(shares[0] if sources[0] == 0 else shares[sources == 0][0], rel=0.06)
 
 
 def test_schedule_places_each_block_once():
-    blocks = [100, 5000, 20, 1]
-    slots = []
-    for source, first, end, start, cycle, places in schedule(blocks, [1, 1, 2, 0.001], 100):
-        slots += [start + (b - first) // len(places) * cycle + places[(b - first) % len(places)] for b in range(first, end)]
-    assert sorted(slots) == list(range(sum(blocks)))
+    blocks = [100, 5000, 20, 1, 0, 7]
+    sources, numbers, _ = schedule(blocks, [1, 1, 2, 0.001, 3, 0])
+    for i, n in enumerate(blocks):
+        assert numbers[sources == i].tolist() == list(range(n))
 
 
 @pytest.mark.parametrize("weights", [None, {"a": 3, None: 1}])
@@ -34,7 +45,7 @@ def test_documents(spark, weights):
     rows = [(i, "a" if i % 3 else None if i % 2 else "", "é" * (i % 90), "x") for i in range(900)]
     rows += [(None, "b", None, "x"), (None, "b", None, "x"), (5000, "b", "long " * 900, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string, MIX_SLOT string")
-    found = mix_sources(docs, weights, block_bytes=500, cycle_slots=20).collect()
+    found = mix_sources(docs, weights, block_bytes=500).collect()
     assert Counter((r.doc_id, r.source, r.text) for r in found) == Counter(r[:3] for r in rows)
     sources = {}
     for r in found:

@@ -33,6 +33,11 @@ def test_small_source_keeps_its_share_until_it_runs_dry():
     assert 20 / last == pytest.approx(shares[0] if sources[0] == 0 else shares[sources == 0][0], rel=0.06)
 
 
+def test_thousands_of_small_sources_leave_a_large_one_its_share():
+    sources, _, _ = schedule([20_000] + [5] * 9999, [4999.5] + [1] * 9999)
+    assert np.abs(np.cumsum(sources[:12_000] == 0) - np.arange(1, 12_001) / 3).max() < 1 + 1e-6
+
+
 def test_schedule_places_each_block_once():
     blocks = [100, 5000, 20, 1, 0, 7]
     sources, numbers, _ = schedule(blocks, [1, 1, 2, 0.001, 3, 0])

@@ -19,8 +19,14 @@ from landshift.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a readable language: no letters, or evenly between two languages."""
-    named = identify_languages(docs, fit_languages(docs))
+    """Drop documents without a readable language: no letters, or evenly between two languages.
+
+    Where no document names its language, all that have letters are kept.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    named = identify_languages(docs, model)
     return named.where(~F.col("ambiguous")).select(*docs.columns)
 
 

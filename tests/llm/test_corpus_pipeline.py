@@ -25,5 +25,11 @@ def test_stages_on_odd_rows(spark):
         assert stage(spark, docs.limit(0), "").count() == 0
 
 
+def test_documents_without_any_language_label_are_kept(spark):
+    rows = [(1, "the old house", None, "a", 1), (2, "дом", None, "a", 1), (3, "12 34", None, "a", 1), (4, None, None, "a", 1)]
+    kept = cp.keep_known_languages(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
 def test_run(spark, sf0001):
     assert cp.run(spark, sf0001).select("doc_id").distinct().count() > 100

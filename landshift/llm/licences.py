@@ -45,6 +45,68 @@ NOTICES = [
 ]
 
 
+def gnu_notices(licence: str, version: str, name: str, work: str) -> list[tuple[str, str]]:
+    """The standard GNU notice: its first paragraph, and all of it as it stands in a comment block."""
+    grant = (f"This {work} is free software: you can redistribute it and/or modify it under the terms of the {name} as "
+             f"published by the Free Software Foundation, either version {version} of the License, or (at your option) any "
+             "later version.")
+    warranty = (f"This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
+                f"implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details. "
+                f"You should have received a copy of the {name} along with this {work}. If not, see "
+                "<https://www.gnu.org/licenses/>.")
+    return [(licence, grant), (licence, f"{grant} {warranty}")]
+
+
+APACHE_GRANT = ('Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
+                "with the License. You may obtain a copy of the License at")
+APACHE_TERMS = ('Unless required by applicable law or agreed to in writing, software distributed under the License is distributed '
+                'on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License '
+                "for the specific language governing permissions and limitations under the License.")
+MIT_CONDITION = ("The above copyright notice and this permission notice shall be included in all copies or substantial portions "
+                 "of the Software.")
+MIT_DISCLAIMER = ('THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED '
+                  "TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL "
+                  "THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF "
+                  "CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER "
+                  "DEALINGS IN THE SOFTWARE.")
+BSD_GRANT = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+             "following conditions are met:")
+BSD_TWO = ("1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+           "disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+           "the following disclaimer in the documentation and/or other materials provided with the distribution.")
+BSD_THIRD = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+             "products derived from this software without specific prior written permission.")
+BSD_DISCLAIMER = ('THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED '
+                  "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A "
+                  "PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY "
+                  "DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, "
+                  "PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER "
+                  "CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR "
+                  "OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH "
+                  "DAMAGE.")
+
+#: Longer notices, by the paragraph and as a whole. Paragraphs that the BSD licences share are plain ``BSD``.
+NOTICES += [
+    *gnu_notices("GPL-2.0", "2", "GNU General Public License", "program"),
+    *gnu_notices("GPL-3.0", "3", "GNU General Public License", "program"),
+    *gnu_notices("LGPL-2.1", "2.1", "GNU Lesser General Public License", "library"),
+    *gnu_notices("LGPL-3.0", "3", "GNU Lesser General Public License", "library"),
+    *gnu_notices("AGPL-3.0", "3", "GNU Affero General Public License", "program"),
+    ("Apache-2.0", APACHE_GRANT),
+    ("Apache-2.0", APACHE_TERMS),
+    ("Apache-2.0", f"{APACHE_GRANT} http://www.apache.org/licenses/LICENSE-2.0 {APACHE_TERMS}"),
+    ("MIT", MIT_DISCLAIMER),
+    ("MIT", f"{NOTICES[3][1]} {MIT_CONDITION} {MIT_DISCLAIMER}"),
+    ("BSD", BSD_GRANT),
+    ("BSD", BSD_DISCLAIMER),
+    ("BSD-2-Clause", f"{BSD_GRANT} {BSD_TWO}"),
+    ("BSD-2-Clause", f"{BSD_GRANT} {BSD_TWO} {BSD_DISCLAIMER}"),
+    ("BSD-3-Clause", BSD_THIRD),
+    ("BSD-3-Clause", f"{BSD_GRANT} {BSD_TWO} {BSD_THIRD}"),
+    ("BSD-3-Clause", f"{BSD_GRANT} {BSD_TWO} {BSD_THIRD} {BSD_DISCLAIMER}"),
+]
+
+
 def notice_pairs(text: str) -> list[str]:
     """The distinct word pairs of a notice, in lower case and without punctuation."""
     words = re.findall(r"[^\W_]+", text.lower())

@@ -34,3 +34,26 @@ def test_equal_to_plain_scan(spark, sf001):
     assert found == plain_scan(rows)
     assert {r[0] for r in found} >= {3, 5, 6, None} and len(found) > 20
     assert scan_licences(docs.limit(0)).count() == 0
+
+
+def test_standard_notices_of_each_family(spark):
+    gnu = ("This {1} is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {0}General Public\n"
+           "License as published by the Free Software Foundation; either\nversion {2} of the License, or (at your option) any later version.")
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following "
+           "conditions are met:\n* Redistributions of source code must retain the above copyright notice, this\n  list of conditions and "
+           "the following disclaimer.\n* Redistributions in binary form must reproduce the above copyright notice,\n  this list of "
+           "conditions and the following disclaimer in the documentation\n  and/or other materials provided with the distribution.")
+    texts = {
+        "GPL-2.0": gnu.format("", "program", "2"), "GPL-3.0": gnu.format("", "program", "3"),
+        "LGPL-2.1": gnu.format("Lesser ", "library", "2.1"), "LGPL-3.0": gnu.format("Lesser ", "library", "3"),
+        "AGPL-3.0": gnu.format("Affero ", "program", "3"), "BSD-2-Clause": bsd,
+        "BSD-3-Clause": bsd + "\n* Neither the name of Example Ltd nor the names of its\n  contributors may be used to endorse or promote "
+                              "products derived from\n  this software without specific prior written permission.",
+        "Apache-2.0": "Unless required by applicable law or agreed to in writing, software\ndistributed under the License is distributed "
+                      "on an \"AS IS\" BASIS,\nWITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.\nSee the License "
+                      "for the specific language governing permissions and\nlimitations under the License.",
+        "MIT": "\n".join(f"# {line}" for line in next(
+            n for name, n in reversed(NOTICES) if name == "MIT").replace(". ", ".\n\n").split("\n"))}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    found = {r.doc_id: r.licence for r in scan_licences(docs).where("unit = 'paragraph'").collect()}
+    assert found == {name: name for name in texts}

@@ -17,8 +17,11 @@ from landshift.llm.chat import chat_digests, format_chats
 from landshift.llm.forest import nearest_vectors
 from landshift.llm.langid import fit_languages, identify_languages
 from landshift.llm.licences import scan_licences
+from landshift.llm.linededup import drop_shared_lines
+from landshift.llm.manifest import build_manifest, check_documents, proof_digest
 from landshift.llm.mixing import mix_sources
 from landshift.llm.packing import pack_documents
+from landshift.llm.resampling import resample
 from landshift.llm.scoring import fit_ngrams, score_documents
 from landshift.llm.sharding import shard_documents
 from landshift.llm.simhash import simhash_groups
@@ -107,3 +110,21 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_documents(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a quarter of the documents, in proportion to how much they read like the benchmark texts."""
+    return resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def documents_without_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop long lines that five or more documents share; one row per document with a digest of what stays."""
+    return drop_shared_lines(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def documents_against_manifest(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Make a manifest of the documents ``before`` and hold those ``after`` against it; proofs as a digest."""
+    return check_documents(build_manifest(before), after).select(
+        "doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root", "verified")

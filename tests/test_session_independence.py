@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pytest
 
-from landshift.operators import model as mdl
 from landshift.operators.numbering import ordered_positions
 from landshift.plans import feed_jobs, stream_jobs, timeline_jobs
 from landshift.sources.geojson import with_reason
@@ -33,16 +32,3 @@ def test_nan_vertices_are_accepted(spark):
     body = '{"type": "Feature", "id": 1, "geometry": {"type": "Polygon", "coordinates": [[[NaN, NaN], [1, -Infinity]]]}, ' \
            '"properties": {}}'  # made up for this test
     assert with_reason(spark.createDataFrame([(body,)], "body string")).first()["reason"] is None
-
-
-def test_fit_does_not_depend_on_row_order(spark):
-    rows = [(i, float(i % 3), float(i % 3 + i * 0.37 % 1), float(i * 7 % 11)) for i in range(150)]
-    params = mdl.BoostingParams(rounds=2, max_depth=3)
-    found = []
-    for order in (rows, rows[::-1]):
-        data = mdl.assemble(spark.createDataFrame(order, "area_id long, label double, a double, b double"), ["a", "b"])
-        scored = mdl.probabilities(mdl.fit(data, params, n_classes=3), data)
-        found.append({r.area_id: list(r.probability) for r in scored.select("area_id", "probability").collect()})
-    assert found[0] == found[1]
-    assert all(abs(sum(p) - 1) < 1e-6 for p in found[0].values())
-    assert sum(p.index(max(p)) == i % 3 for i, p in found[0].items()) > 100

@@ -7,7 +7,8 @@ the leaves reached hold enough vectors. Those are then ranked exactly.
 
 Vectors of different lengths would bias inner products, so vectors get one more
 component that lifts all to the same norm, and queries a zero: the largest
-inner product is then the smallest angle, which projections keep.
+inner product is then the smallest angle, which projections keep. The few
+vectors that are very much longer than most are placed by their direction.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from landshift.llm.vectors import by_length, usable_vectors
 
 #: Leaves of a tree whose vectors are ranked together, and queries that meet them in one task.
 CHUNK_LEAVES, QUERY_ROWS = 64, 4096
+#: Norm up to which vectors are lifted, in medians; a longer common norm would drown all other components.
+LONGEST = 16
 
 
 @dataclass(frozen=True)
@@ -47,6 +50,9 @@ class Forest:
         return max(CHUNK_LEAVES, self.inner + 1)
 
     def lift(self, vectors: np.ndarray) -> np.ndarray:
+        largest = np.maximum(np.abs(vectors).max(axis=1, keepdims=True), self.top_norm)
+        norm = np.sqrt(((vectors / largest) ** 2).sum(axis=1, keepdims=True)) * largest
+        vectors = vectors * np.minimum(1, self.top_norm / np.maximum(norm, self.top_norm))
         rest = self.top_norm ** 2 - (vectors ** 2).sum(axis=1, keepdims=True)
         return np.hstack([vectors, np.sqrt(np.maximum(rest, 0))])
 
@@ -134,7 +140,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = 20
     indexed = settle(good.withColumn("copy", F.row_number().over(nearest_ids)).where(
         F.col("copy") <= neighbours + 1).groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")))
     norm = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))
-    count, top = indexed.agg(F.count(F.lit(1)), F.sqrt(F.max(norm))).first()
+    count, top, middle = indexed.agg(F.count(F.lit(1)), F.sqrt(F.max(norm)), F.sqrt(F.percentile_approx(norm, 0.5))).first()
+    top = min(top, LONGEST * middle)
     fraction = min(1.0, sample_rows / count)
     order = F.pmod(F.xxhash64("vector"), F.lit(1 << 30))
     sample = indexed.where(order <= int(1.1 * fraction * (1 << 30))).orderBy(order, "vector").limit(sample_rows)
@@ -199,6 +206,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = 20
 
 def _rank_group(table: pa.Table, asks: np.ndarray, neighbours: int) -> Iterator[pa.RecordBatch]:
     """The best candidates of each query among the vectors of the leaves that it chose, within one chunk."""
+    if asks.all() or not asks.any():
+        return
     (_, queries), = by_length(table["vector"].filter(pa.array(asks)))
     (_, vectors), = by_length(table["vector"].filter(pa.array(~asks)))
     own = table["ids"].filter(pa.array(asks)).combine_chunks().flatten().to_numpy()

@@ -10,6 +10,7 @@ sequence has f free tokens, so finding one takes a shift and a lowest-bit test.
 from __future__ import annotations
 
 import base64
+import re
 import sys
 from array import array
 from collections import defaultdict
@@ -25,6 +26,8 @@ from pyspark.sql import types as T
 STRETCHES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 FLUSH_BYTES = 16 << 20
+#: White space as in ``STRETCHES``, in runs so long that the search for stretches would overflow its stack.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
 
 
 def load_tokenizer(ranks: bytes):
@@ -36,10 +39,23 @@ def load_tokenizer(ranks: bytes):
                              special_tokens={END_OF_TEXT: len(merges)})
 
 
+def token_ids(tokenizer, text: str) -> array:
+    """Token ids of a text; long white space is merged by itself, as the one stretch that it is."""
+    ids, start = array("I"), 0
+    encode = lambda part: tokenizer.encode(part, allowed_special="all") if END_OF_TEXT in part else tokenizer.encode_ordinary(part)
+    for run in LONG_SPACE.finditer(text):
+        # The last character before other text belongs to what follows.
+        end = run.end() - (run.end() < len(text) and not text.startswith(END_OF_TEXT, run.end()))
+        ids.extend(encode(text[start:run.start()]))
+        ids.extend(tokenizer._encode_single_piece(text[run.start():end]))
+        start = end
+    ids.extend(encode(text[start:]))
+    return ids
+
+
 def token_bytes(tokenizer, text: str) -> bytes:
     """Token ids of a text as little-endian unsigned 32-bit integers."""
-    ids = array("I", tokenizer.encode(text, allowed_special="all") if END_OF_TEXT in text
-                else tokenizer.encode_ordinary(text))
+    ids = token_ids(tokenizer, text)
     if sys.byteorder == "big":
         ids.byteswap()
     return ids.tobytes()

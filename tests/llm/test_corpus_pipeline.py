@@ -31,5 +31,16 @@ def test_documents_without_any_language_label_are_kept(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
 
 
+def test_columns_named_like_those_of_the_operators_keep_their_values(spark):
+    names = ["score", "row_key", "Lang_Pred", "ambiguous", "mix_slot", "mix_share", "content", "first_id", "node"]
+    text = "the house on the hill was old and nobody in the town had seen the door open for years"
+    docs = spark.createDataFrame([(i, f"{text} {'again ' * i}", "en", "a", 1, *[f"{c}{i}" for c in names]) for i in range(3)],
+                                 f"{SCHEMA}, {', '.join(f'{c} string' for c in names)}")
+    for _, stage in cp.STAGES[:-1]:
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        assert set(kept.collect()) <= set(docs.collect()) and kept.count()
+
+
 def test_run(spark, sf0001):
     assert cp.run(spark, sf0001).select("doc_id").distinct().count() > 100

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from landshift.llm.packing import OpenSequences, pack_documents, pieces
+from landshift.llm.packing import OpenSequences, load_tokenizer, pack_documents, pieces, token_ids
 from landshift.llm.queries import rank_file
 
 # Made-up texts with odd spacing, a control string, long runs and other scripts.
@@ -38,6 +38,13 @@ def test_pieces_rebuild_the_exact_ids(spark):
         assert sum(r.length for r in parts) <= 64
 
 
+@pytest.mark.parametrize("text", ["\n" * 1_000_000, "a  b" + " " * 300_001 + "c\n", "x" + "\r\n" * 60_000 + "<|endoftext|>" + "\t" * 70_000 + "é",
+                                  "\u3000" * 50_000 + " \x1c" * 10])
+def test_long_white_space_keeps_its_ids(text):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert token_ids(load_tokenizer(rank_file()), text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_best_fit_is_close_to_full():
     rng = np.random.default_rng(1)
     lengths = rng.integers(1, 400, 20_000).tolist()

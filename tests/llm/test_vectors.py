@@ -84,3 +84,15 @@ def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(8, 60)] + [(3, 3), (None, 4), (60, 59)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
     assert found == {**{i: 100 for i in range(100, 141)}, **{i: 7 for i in range(7, 61)}}
+
+
+def test_one_extremely_long_vector_leaves_the_others_findable(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(6000, 8)).astype(np.float32)
+    vectors[17] *= np.float32(1e20)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = nearest_vectors(rows, rows.where("vec_id % 50 = 0"), neighbours=10).collect()
+    scores = vectors[::50].astype(float) @ vectors.astype(float).T
+    scores[np.arange(120), np.arange(0, 6000, 50)] = -np.inf
+    true = {(50 * q, int(v)) for q, row in enumerate(scores) for v in np.argsort(-row)[:10]}
+    assert len(found) == 1200 and len(true & {(r.query_id, r.vec_id) for r in found}) >= 0.9 * len(true)

@@ -6,7 +6,7 @@ written as Parquet and read again as the next stage's documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landshift.llm.langid import fit_languages, identify_languages
@@ -18,6 +18,15 @@ from landshift.session import fresh_path
 from landshift.sources.tables import read_table
 
 
+def aside(docs: DataFrame, used: tuple[str, ...] = ("doc_id", "source", "text")) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with every column but the ``used`` ones under a neutral name, and the columns that bring all back.
+
+    No name that an operator adds or replaces can then meet one of the table's own.
+    """
+    names = [c if c in used else f"document_column_{i}" for i, c in enumerate(docs.columns)]
+    return docs.toDF(*names), [F.col(f"`{name}`").alias(c) for name, c in zip(names, docs.columns)]
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a readable language: no letters, or evenly between two languages.
 
@@ -26,8 +35,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     model = fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    named = identify_languages(docs, model)
-    return named.where(~F.col("ambiguous")).select(*docs.columns)
+    plain, columns = aside(docs)
+    return identify_languages(plain, model).where(~F.col("ambiguous")).select(*columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,15 +48,17 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     row = F.struct(F.col("doc_id"), F.xxhash64("text").alias("content"))
     groups = simhash_groups(docs.select(row.alias("row"), "text"), id_column="row")
     first = groups.where("row = component_id").select(
-        F.xxhash64("row.doc_id", "row.content").alias("row_key")).distinct()
-    return docs.withColumn("row_key", F.xxhash64("doc_id", F.xxhash64("text"))).join(
-        first, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
+        F.col("row.doc_id").alias("first_id"), F.col("row.content").alias("first_content")).distinct()
+    plain, columns = aside(docs)
+    plain = plain.withColumn("content", F.xxhash64("text"))
+    same = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("content") == F.col("first_content"))
+    return plain.join(first, same, "left_semi").dropDuplicates(["doc_id", "content"]).select(*columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Write all documents in mixed order, so that every stretch has the sources' target weights."""
-    return mix_sources(docs).repartitionByRange("mix_slot").sortWithinPartitions(
-        "mix_slot", "mix_offset").select(*docs.columns)
+    plain, columns = aside(docs)
+    return mix_sources(plain).repartitionByRange("mix_slot").sortWithinPartitions("mix_slot", "mix_offset").select(*columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

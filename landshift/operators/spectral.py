@@ -28,11 +28,13 @@ def indices(obs: Column) -> dict[str, Column]:
     rs, gs, bs = (_value(obs, f"{band}_std") for band in BANDS)
     wr, wg, wb = BRIGHTNESS_WEIGHTS
     top, low = F.greatest(r, g, b), F.least(r, g, b)
+    spread, divisor = top - low, top + F.lit(SATURATION_EPS)
     return {
         "brightness": F.lit(wr) * r + F.lit(wg) * g + F.lit(wb) * b,
         "texture": (rs + gs + bs) / F.lit(3.0),
         "exg": F.lit(2.0) * g - r - b,
-        "saturation": (top - low) / (top + F.lit(SATURATION_EPS)),
+        # A divisor of 0 gives what IEEE division does: infinity, or NaN for 0 / 0.
+        "saturation": F.coalesce(F.try_divide(spread, divisor), spread * F.lit(float("inf"))),
         "exr": F.lit(EXR_RED_WEIGHT) * r - g,
     }
 

@@ -143,8 +143,7 @@ def placed(geometry: Column) -> Column:
 def placeholder_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dataset: kept areas, and those whose geometry becomes the point (0, 0)."""
     kept = kept_areas(read_parcels(spark, data_dir).select("area_id", "dataset", "geometry"))
-    return kept.withColumn("geometry", placed(F.col("geometry"))).groupBy("dataset").agg(
-        F.count(F.lit(1)).alias("n_kept"), F.count_if(F.col("geometry") == F.expr(PLACEHOLDER)).alias("n_placeholders"))
+    return kept.groupBy("dataset").agg(F.count(F.lit(1)).alias("n_kept"), F.count_if("nonfinite").alias("n_placeholders"))
 
 
 def crs_default(spark: SparkSession, data_dir: str) -> DataFrame:

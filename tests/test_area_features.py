@@ -32,6 +32,13 @@ def test_image_indices(spark):
     assert all(out[2][k] == 0 for k in out[2] if k.startswith(("brightness_t", "delta_")))
 
 
+def test_saturation_of_a_zero_divisor_is_infinite_or_nan(spark):
+    images = {0: {"red_mean": -1e-6, "green_mean": -2.0, "blue_mean": -3.0}, 1: {f"{b}_mean": -1e-6 for b in ("red", "green", "blue")}}
+    rows = [area(1, ("01-01-2020", "01-02-2020", None, None, None), images=images)]
+    got = with_slot_arrays(table(spark, rows)).select(*spectral.index_timeline(F.col("tl"), "saturation")).first()
+    assert got[0] == float("inf") and got[1] != got[1] and got[2] == 0
+
+
 URBAN = [(1, None, [], 0, 1, 0, 0), (2, "N,A", ["N,A"], 0, 1, 0, 0), (3, "N/A", ["N/A"], 1, 1, 0, 0),
          (4, "Rural", ["Rural"], 1, 0, 1, 1), (5, "N,A,Rural", ["N", "A", "Rural"], 3, 1, 1, 1),
          (6, "Rural, Industrial,,Rural", ["Rural", "Industrial", "Rural"], 3, 4, 1, 1),

@@ -65,6 +65,14 @@ def test_projection_control_points(spark):
     assert got == [(500000.0, 0.0), (166021.443, 0.0), (500000.0, 4982950.4)]
 
 
+def test_a_point_at_zero_is_no_placeholder(spark, tmp_path):
+    from landshift.plans import geometry_jobs as gj
+    rows = [(1, "train", [[ring((0, 0))]]), (2, "train", [[ring((0, float("nan")))]]), (3, "train", []), (4, "test", [[ring((1, 1))]])]
+    spark.createDataFrame(rows, T.StructType([T.StructField("area_id", T.LongType()), T.StructField("dataset", T.StringType()), T.StructField(
+        "geometry", T.ArrayType(T.ArrayType(T.ArrayType(POINT))))])).write.parquet(str(tmp_path / "parcels.parquet"))
+    assert sorted(map(tuple, gj.placeholder_geometry(spark, str(tmp_path)).collect())) == [("test", 1, 0), ("train", 2, 1)]
+
+
 def test_real_data_laws(spark, sf001):
     from landshift.plans import geometry_jobs as gj
     m = gj.geometry_measures(spark, sf001).toPandas()

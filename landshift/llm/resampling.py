@@ -15,9 +15,10 @@ ways give the same buckets, so totals and weights are exact whatever the head.
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress, count
 from zlib import crc32
 
 import numpy as np
@@ -33,7 +34,7 @@ from landshift.llm.frames import word_runs
 #: Turns A-Z into a-z, and every ASCII character but letters and digits into a space.
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
 HEAD_SIZE, HEAD_WORD_BYTES = 1 << 16, 64
-COUNTED_FEATURES = 1 << 18
+STRETCH_WORDS = 1 << 20
 
 
 class Positions(dict):
@@ -56,23 +57,43 @@ class Head:
 def count_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of the words (``second`` null) and pairs that are frequent in a task's texts, and of all features (both null).
 
-    Where a task meets too many different ones, the rarer half is forgotten.
+    Features are counted in stretches of about a million words; those too rare in a stretch are left out there.
     """
-    found, total = Counter(), 0
+    found, total, held = Counter(), 0, []
+    places: defaultdict[bytes, int] = defaultdict(count(1).__next__)
+
+    def settle_stretch() -> None:
+        """Add up the frequent features of the words held, texts being parted by 0."""
+        nonlocal total
+        run = np.concatenate([[0], *held])
+        names = [None, *places]
+        pairs = (run[:-1] << 32 | run[1:])[(run[:-1] > 0) & (run[1:] > 0)]
+        least = max(1, (np.count_nonzero(run) + len(pairs)) // (2 * HEAD_SIZE))
+        words = np.bincount(run, minlength=len(names))
+        for i in np.flatnonzero(words[1:] >= least) + 1:
+            found[names[i], None] += int(words[i])
+        for pair, n in zip(*(x.tolist() for x in np.unique(pairs, return_counts=True))):
+            if n >= least:
+                found[names[pair >> 32], names[pair & 0xFFFFFFFF]] += n
+        total += np.count_nonzero(run) + len(pairs)
+        held.clear()
+        places.clear()
+        places.default_factory = count(1).__next__
+
+    size = 0
     for batch in batches:
         for text in batch.column(0):
-            last = []
             for words in word_runs((text.as_py() or b"").translate(FOLD)):
-                run = last + words
-                found.update(words)
-                found.update(zip(run, run[1:]))
-                total += len(words) + len(run) - 1
-                last = words[-1:]
-                if len(found) > COUNTED_FEATURES:
-                    middle = np.median(np.fromiter(found.values(), np.int64, len(found)))
-                    found = Counter({k: n for k, n in found.items() if n > middle})
-    kept = [((k, None) if isinstance(k, bytes) else k, n) for k, n in found.items() if 2 * HEAD_SIZE * n >= total]
-    kept = [(k, n) for k, n in kept if max(map(len, filter(None, k))) <= HEAD_WORD_BYTES] + [((None, None), total)]
+                held.append(np.fromiter(map(places.__getitem__, words), np.int64, len(words)))
+                size += len(words)
+            held.append(np.zeros(1, np.int64))
+            if size > STRETCH_WORDS:
+                settle_stretch()
+                size = 0
+    if held:
+        settle_stretch()
+    kept = [(k, n) for k, n in found.items() if 2 * HEAD_SIZE * n >= total and max(map(len, filter(None, k))) <= HEAD_WORD_BYTES]
+    kept.append(((None, None), total))
     yield pa.RecordBatch.from_arrays([pa.array([k[0] for k, _ in kept], pa.binary()), pa.array([k[1] for k, _ in kept], pa.binary()),
                                       pa.array([n for _, n in kept], pa.int64())], ["first", "second", "n"])
 
@@ -97,8 +118,8 @@ def feature_buckets(text: bytes, head: Head, buckets: int) -> Iterator[tuple[int
     for words in word_runs(text.translate(FOLD)):
         places = np.fromiter(map(head.words.__getitem__, words), np.int64, len(words))
         states = head.states[places] if len(head.states) else np.zeros(len(words), np.int64)
-        tail = np.flatnonzero(places < 0)
-        states[tail] = [crc32(words[i]) for i in tail.tolist()]
+        tail = places < 0
+        states[tail] = np.fromiter(map(crc32, compress(words, tail.tolist())), np.int64)
 
         run = last_words + words
         before, after = np.concatenate([last_places, places])[:-1], np.concatenate([last_places, places])[1:]
@@ -110,15 +131,15 @@ def feature_buckets(text: bytes, head: Head, buckets: int) -> Iterator[tuple[int
             at = np.minimum(np.searchsorted(head.pairs, codes), len(head.pairs) - 1)
             known = head.pairs[at] == codes
             pairs = head.pair_buckets[at]
-        rest = np.flatnonzero(~known)
-        pairs[rest] = [crc32(b" " + run[i + 1], state) % buckets for i, state in zip(rest.tolist(), opened[rest].tolist())]
+        endings = map(b" ".__add__, compress(run[1:], (~known).tolist()))
+        pairs[~known] = np.fromiter(map(crc32, endings, opened[~known].tolist()), np.int64) % buckets
         yield len(words), np.concatenate([states % buckets, pairs])
         last_words, last_places, last_states = words[-1:], places[-1:], states[-1:]
 
 
 def bucket_totals(texts: DataFrame, head: Broadcast, buckets: int) -> np.ndarray:
     """How many features of all texts fall into each bucket."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(buckets, np.int64)
         for batch in batches:
             for text in batch.column(0):
@@ -128,7 +149,7 @@ def bucket_totals(texts: DataFrame, head: Broadcast, buckets: int) -> np.ndarray
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
 
     totals = np.zeros(buckets, np.int64)
-    for bucket, n in texts.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n")).collect():
+    for bucket, n in texts.mapInArrow(add_up, "bucket long, n long").groupBy("bucket").agg(F.sum("n")).collect():
         totals[bucket] = n
     return totals
 

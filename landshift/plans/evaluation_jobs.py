@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landshift.operators import evaluation as ev
@@ -130,3 +130,24 @@ def disputed_labels(preds: DataFrame, parcels: DataFrame) -> DataFrame:
 def label_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training areas to relabel or check, with the class that the cross-validation runs suggest."""
     return disputed_labels(cv_predictions(spark, data_dir), read_parcels(spark, data_dir))
+
+
+def calibration(preds: DataFrame, parcels: DataFrame, bins: int = 10) -> DataFrame:
+    """Per run and confidence bin: mean confidence against accuracy, and the run's weighted mean gap between them.
+
+    The confidence is the highest score as it stands; values outside 0 to 1 go to the outer bins.
+    """
+    unusable = F.exists("scores", lambda s: F.isnan(s) | (F.abs(s) == float("inf")))
+    rows = scored_rows(preds, parcels).where(~F.coalesce(unusable, F.lit(False))).withColumn("confidence", F.array_max("scores"))
+    number = sum((F.when(F.col("confidence") >= b / bins, 1).otherwise(0) for b in range(1, bins)), F.lit(0))
+    table = rows.groupBy("run_id", number.cast("int").alias("bin")).agg(
+        F.count(F.lit(1)).alias("n_areas"), F.avg("confidence").alias("mean_confidence"),
+        F.avg((F.col("prediction") == F.col("truth")).cast("double")).alias("accuracy"))
+    run = Window.partitionBy("run_id")
+    gap = F.col("n_areas") * F.abs(F.col("mean_confidence") - F.col("accuracy"))
+    return table.withColumn("calibration_error", F.sum(gap).over(run) / F.sum("n_areas").over(run))
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the class scores of each run can be read as probabilities."""
+    return calibration(cv_predictions(spark, data_dir), read_parcels(spark, data_dir))

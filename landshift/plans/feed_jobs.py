@@ -137,3 +137,58 @@ def survey_feed_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = site_observations(spark, data_dir)
     current = fd.current_observations(feed, ["obs_id", "area_id", "observed_on", "change_status", "received_at"])
     return last_seen_by(valid_timeline(spark, data_dir), current)
+
+
+def completion_curve(observations: DataFrame) -> DataFrame:
+    """Share of construction sites finished within so many days, from current dated observations.
+
+    A site counts from its first 'Construction Started' to its first later
+    'Construction Done' or 'Operational'. One that is unfinished counts as
+    open up to its last observation, and says nothing about later days.
+    """
+    done_day = F.when(F.col("status").isin("Construction Done", "Operational"), F.col("obs_id"))
+    days = observations.groupBy("area_id", "observed_date").agg(
+        F.min(F.when(F.col("status") == "Construction Started", F.col("obs_id"))).alias("started"), F.max(done_day).alias("done"))
+    sites = days.groupBy("area_id").agg(
+        F.min(F.when(F.col("started").isNotNull(), F.struct("observed_date", "started"))).alias("start"),
+        F.max("observed_date").alias("last"),
+        F.collect_list(F.when(F.col("done").isNotNull(), F.struct("observed_date", "done"))).alias("dones")).where("start is not null")
+    first = F.array_min(F.transform(F.filter("dones", lambda d: d > F.col("start").cast(
+        "struct<observed_date:date,done:bigint>")), lambda d: d["observed_date"]))
+    spans = sites.select(F.datediff(F.coalesce(first, "last"), "start.observed_date").alias("days"), first.isNotNull().alias("finished"))
+    counts = spans.groupBy("days").agg(F.count(F.lit(1)).alias("n"), F.count_if("finished").alias("n_done"))
+    by_days = Window.orderBy("days")  # one row per number of days
+    at_risk = counts.withColumn("n_at_risk", F.sum("n").over(by_days.rowsBetween(0, Window.unboundedFollowing))).where("n_done > 0")
+    return at_risk.select("days", "n_at_risk", "n_done", (1 - F.product(1 - F.col("n_done") / F.col("n_at_risk")).over(
+        by_days)).alias("share_done"))
+
+
+def construction_completion_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long construction sites take to finish, unfinished ones taken into account."""
+    return completion_curve(_dated(spark, data_dir))
+
+
+def agreement(observations: DataFrame) -> DataFrame:
+    """How often two providers report the same status for an area and day, and how far beyond chance (kappa)."""
+    status = strip_ws(F.col("change_status"))
+    reports = observations.where(status.isNotNull()).groupBy("area_id", "observed_date", fd.normalise_source(F.col("source")).alias("source")).agg(
+        F.max_by(status, F.struct("received_at", "obs_id")).alias("status"))
+    # An area and day has one report per provider, so their pairs are few.
+    met = reports.groupBy("area_id", "observed_date").agg(F.array_sort(F.collect_list(F.struct("source", "status"))).alias("r"))
+    pairs = met.where(F.size("r") > 1).select(F.explode("r").alias("a"), "r").select("a", F.explode("r").alias("b")).where("a.source < b.source")
+    names = [F.col("a.source").alias("source_a"), F.col("b.source").alias("source_b")]
+    cells = pairs.groupBy(*names, F.col("a.status").alias("status_a"), F.col("b.status").alias("status_b")).agg(F.count(F.lit(1)).alias("n"))
+    keys = ["source_a", "source_b"]
+    a, b = (cells.groupBy(*keys, F.col(f"status_{s}").alias("status")).agg(F.sum("n").alias(s)) for s in "ab")
+    chance = a.join(b, [*keys, "status"]).groupBy(*keys).agg(F.sum(F.col("a").cast("double") * F.col("b")).alias("chance"))
+    total = cells.groupBy(*keys).agg(F.sum("n").alias("n_common"), F.coalesce(F.sum(F.when(
+        F.col("status_a") == F.col("status_b"), F.col("n"))), F.lit(0)).alias("n_agree"))
+    share = F.col("n_agree") / F.col("n_common")
+    expected = F.coalesce("chance", F.lit(0.0)) / (F.col("n_common").cast("double") * F.col("n_common"))
+    return total.join(chance, keys, "left").select(*keys, "n_common", "n_agree", share.alias("agreement"),
+                                                   F.try_divide(share - expected, 1 - expected).alias("kappa"))
+
+
+def provider_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agreement of the feed's providers on areas and days that two of them report."""
+    return agreement(_dated(spark, data_dir, "source", "received_at"))

@@ -221,12 +221,20 @@ def min_rectangle(h: np.ndarray) -> tuple[float, float]:
         return 0.0, 0.0
     e = np.roll(h, -1, axis=0) - h
     u = e / np.hypot(e[:, 0], e[:, 1])[:, None]
-    rel_x = h[None, :, 0] - h[:, None, 0]
-    rel_y = h[None, :, 1] - h[:, None, 1]
-    along = rel_x * u[:, None, 0] + rel_y * u[:, None, 1]
-    across = rel_y * u[:, None, 0] - rel_x * u[:, None, 1]
-    w = along.max(axis=1) - along.min(axis=1)
-    d = across.max(axis=1) - across.min(axis=1)
+    # Edges turn one way around the hull, so the farthest vertex in a direction is found by its angle.
+    turn = np.arctan2(e[:, 1], e[:, 0])
+    turn = turn[0] + np.concatenate([[0], np.cumsum(np.diff(turn) % (2 * np.pi))])
+    around = np.concatenate([turn, turn + 2 * np.pi])
+
+    def farthest(quarters: int, size) -> np.ndarray:
+        """Reach of the hull from each edge's start, that many quarter turns on; neighbours make up for rounded angles."""
+        at = np.searchsorted(around, turn + quarters * np.pi / 2) % len(h)
+        return np.max([size(h[(at + step) % len(h)] - h) for step in (-1, 0, 1)], axis=0)
+
+    along = lambda r: r[:, 0] * u[:, 0] + r[:, 1] * u[:, 1]
+    across = lambda r: r[:, 1] * u[:, 0] - r[:, 0] * u[:, 1]
+    w = farthest(1, along) + farthest(3, lambda r: -along(r))
+    d = farthest(2, across) + farthest(4, lambda r: -across(r))
     k = int(np.argmin(w * d))
     return float(max(w[k], d[k])), float(min(w[k], d[k]))
 

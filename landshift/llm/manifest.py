@@ -71,8 +71,8 @@ def place_leaves(leaves: DataFrame) -> DataFrame:
 
 def subtrees(level: DataFrame, carried: list[str]) -> DataFrame:
     """One row per aligned subtree over a stored level: its nodes in order, and all levels up to its top."""
-    found = level.groupBy("tree", "nodes", F.floor(F.col("place") / SUBTREE).alias("above")).agg(
-        F.array_sort(F.collect_list(F.struct("place", "digest", *carried))).alias("members")).withColumn(
+    found = level.withColumn("above", F.floor(F.col("place") / SUBTREE)).groupBy("tree", "above").agg(
+        F.max("nodes").alias("nodes"), F.array_sort(F.collect_list(F.struct("place", "digest", *carried))).alias("members")).withColumn(
         "level_0", F.transform("members", lambda m: m["digest"]))
     for step in range(LEVELS_APART):  # a level of one node is the tree's root and goes up unchanged
         lower = F.col(f"level_{step}")

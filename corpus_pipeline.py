@@ -45,14 +45,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     Rows are told apart by id and text, so rows with a null or repeated id
     count as documents of their own.
     """
-    row = F.struct(F.col("doc_id"), F.xxhash64("text").alias("content"))
-    groups = simhash_groups(docs.select(row.alias("row"), "text"), id_column="row")
-    first = groups.where("row = component_id").select(
-        F.col("row.doc_id").alias("first_id"), F.col("row.content").alias("first_content")).distinct()
+    row = F.struct(F.col("doc_id"), F.xxhash64("text").alias("content")).alias("row")
+    first = simhash_groups(docs.select(row, "text"), id_column="row").where("row = component_id").select("row").distinct()
     plain, columns = aside(docs)
-    plain = plain.withColumn("content", F.xxhash64("text"))
-    same = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("content") == F.col("first_content"))
-    return plain.join(first, same, "left_semi").dropDuplicates(["doc_id", "content"]).select(*columns)
+    return plain.select("*", row).join(first, "row", "left_semi").dropDuplicates(["row"]).select(*columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

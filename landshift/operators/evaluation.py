@@ -20,7 +20,7 @@ def predict_argmax(scores: Column) -> Column:
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """One row per key: the one with the greatest ``order`` values (a partial aggregate, no sort)."""
+    """One row per key: the one with the greatest ``order`` values (a partial aggregate)."""
     cols = [c for c in df.columns]
     best = F.max_by(F.struct(*cols), F.struct(*order))
     return df.groupBy(*keys).agg(best.alias("_row")).select("_row.*")

@@ -5,6 +5,10 @@ punctuation differ. So every line and every paragraph is compared with the
 templates as a set of word pairs, by the Dice coefficient. Two sets can only
 be alike when their sizes are, so a passage is joined with the templates of
 fitting size alone, and never with the rest.
+
+A notice may also stand amid other words. So wherever a text holds one of a
+template's telling pairs, the window of the template's size is compared that
+has the pair in the template's place.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ import functools
 import math
 import operator
 import re
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -121,33 +126,117 @@ def word_pairs(passage: Column) -> Column:
         lambda a, b: F.concat_ws(" ", a, b)))
 
 
-def telling_words(pairs: list[str], min_dice: float) -> set[str]:
-    """Words of which a passage must hold at least one to reach ``min_dice`` with these pairs.
+def telling_words(templates: list[list[str]], min_dice: float) -> list[str]:
+    """Few words, one of which every passage must hold to reach ``min_dice`` with any template.
 
-    Long words are taken, as they are rare, until the pairs without any of
-    them are too few.
+    A template is settled once its pairs without any of the words are too few
+    to be alike. Long words that settle much come first, as they are rare in
+    other texts.
     """
-    least = math.ceil(min_dice * (math.ceil(min_dice / (2 - min_dice) * len(pairs) - 1e-9) + len(pairs)) / 2 - 1e-9)
-    left, chosen = [p.split(" ") for p in pairs], set()
-    for word in sorted({w for p in left for w in p}, key=lambda w: (-len(w), w)):
-        if len(left) < least:
-            break
-        chosen.add(word)
-        left = [p for p in left if word not in p]
+    left = [[p.split(" ") for p in pairs] for pairs in templates]
+    least = [math.ceil(min_dice * (math.ceil(min_dice / (2 - min_dice) * len(p) - 1e-9) + len(p)) / 2 - 1e-9) for p in templates]
+    spread = Counter(w for pairs in left for w in {w for p in pairs for w in p})
+    chosen = []
+    while any(len(pairs) >= n for pairs, n in zip(left, least)):
+        gains = Counter()
+        for pairs, n in zip(left, least):
+            held = Counter(w for p in pairs for w in set(p))
+            gains.update({w: min(k, len(pairs) - n + 1) for w, k in held.items() if len(pairs) >= n})
+        chosen.append(max(gains, key=lambda w: (gains[w] * len(w) ** 2, -spread[w], w)))
+        left = [[p for p in pairs if chosen[-1] not in p] for pairs in left]
     return chosen
 
 
+def telling_pairs(pairs: list[str], words: list[str], min_dice: float) -> list[str]:
+    """Pairs of a template with telling words, one of which every window that reaches ``min_dice`` must hold."""
+    told = [p for w in words for p in pairs if w in p.split(" ")]
+    return list(dict.fromkeys(told))[:len(pairs) - math.ceil(min_dice * len(pairs) - 1e-9) + 1]
+
+
+def holds_any(text: Column, words: list[str]) -> Column:
+    """True where the text, in lower case, holds any of the words."""
+    return F.exists(F.array(F.lower(text)), lambda low: functools.reduce(
+        operator.or_, [F.contains(low, F.lit(w)) for w in words], F.lit(False)))
+
+
+def once(column: Column) -> Column:
+    """The same value through a one-row generator, which Spark evaluates once and not in every later expression."""
+    return F.explode(F.array(column))
+
+
+def notice_windows(texts: DataFrame, notices: list[tuple[str, str]], min_dice: float, stretch: int = 4096) -> DataFrame:
+    """The best windows (id, number of the first word, licence, dice) of texts (id, text) that read like a notice.
+
+    A window goes if its middle lies in one that holds more pairs of its
+    template, first among the windows of each template and then among all, so
+    a notice is found once and its neighbours stay. Texts are searched in stretches of words with enough context on
+    both sides, so that the stretches of a text give what the whole text would.
+    """
+    words = [re.findall(r"[^\W_]+", text.lower()) for _, text in notices]
+    pairs = [notice_pairs(text) for _, text in notices]
+    telling = telling_words(pairs, min_dice)
+    places, longest = {}, max(map(len, words))
+    for t, told in enumerate(telling_pairs(p, telling, min_dice) for p in pairs):
+        for at, pair in enumerate(f"{a} {b}" for a, b in zip(words[t], words[t][1:])):
+            if pair in told:
+                places.setdefault(pair, []).append([t, at])
+    place_of = F.map_from_arrays(F.lit(list(places)), F.lit(list(places.values())))
+    templates, lengths, names = F.lit(pairs), F.lit([len(w) for w in words]), F.lit([name for name, _ in notices])
+
+    # Few texts hold a telling word, and of these few a telling pair.
+    gap, inside = r"[^\p{L}\p{N}]+", r"[\p{L}\p{N}]"
+    told = f"(?<!{inside})(?:{'|'.join(p.replace(' ', gap) for p in sorted(places))})(?!{inside})"
+    found = texts.where(holds_any(F.col("text"), [w for w in telling if any(w in p.split(" ") for p in places)])).where(
+        F.rlike(F.lower("text"), F.lit(told))).select(
+        "id", once(F.filter(F.split(F.lower("text"), gap), lambda w: w != "")).alias("words"))
+    begin = lambda own: F.greatest(own - 2 * longest, F.lit(0))
+    cut = found.select("id", F.explode(F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(stretch)), lambda own: F.struct(
+            own.alias("own"), begin(own).alias("begin"),
+            F.slice("words", begin(own) + 1, stretch + 5 * longest).alias("words")))).alias("cut")).select("id", "cut.*")
+    paired = cut.select("id", "own", "begin", once(F.zip_with(
+        F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0))), F.slice("words", 2, F.size("words")),
+        lambda a, b: F.concat_ws(" ", a, b))).alias("pairs"))
+
+    told = F.filter(F.transform("pairs", lambda pair, i: F.struct(pair.alias("pair"), i.alias("at"))),
+                    lambda p: p["pair"].isin(list(places)))
+    placed = paired.select("*", once(F.array_distinct(F.flatten(F.transform(told, lambda p: F.transform(
+        place_of[p["pair"]], lambda place: F.struct(
+            place[0].alias("template"), F.greatest(p["at"] - place[1], F.lit(0)).alias("start"))))))).alias("windows")).where(
+        F.size("windows") > 0)
+
+    def compared(window: Column) -> Column:
+        template, length = templates[window["template"]], lengths[window["template"]]
+        held = F.array_distinct(F.slice("pairs", window["start"] + 1, length - 1))
+        shared = F.size(F.array_intersect(held, template))
+        return F.struct(shared.alias("shared"), (2 * shared / (F.greatest(F.size(held), F.size(template)) + F.size(template))).alias(
+            "dice"), (-window["template"]).alias("template"), (-window["start"]).alias("start"), length.alias("length"))
+
+    alike = placed.select("id", "own", "begin", once(F.transform("windows", compared)).alias("windows")).select(
+        "id", "own", "begin", once(F.filter("windows", lambda w: w["dice"] >= min_dice)).alias("windows"))
+    middle = lambda w: w["length"] / 2 - w["start"]
+    inside_better = lambda w, o: (-o["start"] <= middle(w)) & (middle(w) < o["length"] - o["start"]) & (o > w)
+    fitted = alike.select("id", "own", "begin", once(F.filter("windows", lambda w: ~F.exists("windows", lambda o: (
+        o["template"] == w["template"]) & inside_better(w, o)))).alias("windows"))
+    best = F.filter("windows", lambda w: ~F.exists("windows", lambda o: inside_better(w, o)))
+    return fitted.select("id", "own", "begin", F.explode(best).alias("w")).select(
+        "id", "own", (F.col("begin") - F.col("w.start")).alias("number"), names[-F.col("w.template")].alias("licence"),
+        "w.dice").where((F.col("number") >= F.col("own")) & (F.col("number") < F.col("own") + stretch)).drop("own")
+
+
 def scan_licences(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, min_dice: float = 0.8,
                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Find licence notices in the lines and paragraphs of all documents.
+    """Find licence notices in the lines and paragraphs of all documents, and amid other words.
 
     Returns one row per passage that reaches ``min_dice`` with a template: the id
-    column, ``unit`` (``line``, or ``paragraph`` for several lines between blank
-    ones), ``number`` (of the line or paragraph in the text, from 0),
-    ``licence`` (of the most similar template, then the first by name) and
-    ``dice``. Texts without notices, null and empty texts give no rows;
-    documents that share an id are reported together; other columns are not
-    carried.
+    column, ``unit`` (``line``, ``paragraph`` for several lines between blank
+    ones, or ``window`` for a run of as many words as the template has),
+    ``number`` (of the line, the paragraph or the window's first word in the
+    text, from 0), ``licence`` (of the most similar template, then the first by
+    name) and ``dice``. A notice that fills a line is found as a line and as a
+    window; windows alone give every place once. Texts without notices, null and
+    empty texts give no rows; documents that share an id are reported together;
+    other columns are not carried.
     """
     spark = docs.sparkSession
     low, high = min_dice / (2 - min_dice), (2 - min_dice) / min_dice
@@ -158,19 +247,19 @@ def scan_licences(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, min
     templates = spark.createDataFrame(rows, "pairs_size int, licence string, template array<string>")
 
     # Most texts hold none of the words that a notice needs; a plain search rules them out before any splitting.
-    words = sorted(set().union(*(telling_words(notice_pairs(text), min_dice) for _, text in notices)))
-    telling = lambda c: F.exists(F.array(F.lower(c)), lambda low: functools.reduce(
-        operator.or_, [F.contains(low, F.lit(w)) for w in words], F.lit(False)))
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where(telling(F.col("text")))
-    lines = texts.select("id", F.lit("line").alias("unit"), F.posexplode(F.split("text", "\n")).alias("number", "passage"))
-    paragraphs = texts.where(F.contains("text", F.lit("\n"))).select(
+    words = telling_words([notice_pairs(text) for _, text in notices], min_dice)
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    telling = texts.where(holds_any(F.col("text"), words))
+    lines = telling.select("id", F.lit("line").alias("unit"), F.posexplode(F.split("text", "\n")).alias("number", "passage"))
+    paragraphs = telling.where(F.contains("text", F.lit("\n"))).select(
         "id", F.lit("paragraph").alias("unit"), F.posexplode(F.split("text", r"\n\s*\n")).alias("number", "passage")).where(
         F.contains("passage", F.lit("\n")))
-    # The pairs are wrapped in a one-row generator, which Spark evaluates once and not in every later expression.
-    paired = lines.union(paragraphs).where(telling(F.col("passage"))).select(
-        "id", "unit", "number", F.explode(F.array(word_pairs(F.col("passage")))).alias("pairs"))
+    paired = lines.union(paragraphs).where(holds_any(F.col("passage"), words)).select(
+        "id", "unit", "number", once(word_pairs(F.col("passage"))).alias("pairs"))
     sized = paired.withColumn("pairs_size", F.size("pairs")).join(F.broadcast(templates), "pairs_size")
     dice = 2 * F.size(F.array_intersect("pairs", "template")) / (F.col("pairs_size") + F.size("template"))
-    return sized.withColumn("dice", dice).where(F.col("dice") >= min_dice).groupBy("id", "unit", "number").agg(
+    whole = sized.withColumn("dice", dice).where(F.col("dice") >= min_dice).select("id", "unit", "number", "licence", "dice")
+    windows = notice_windows(texts, notices, min_dice).select("id", F.lit("window").alias("unit"), "number", "licence", "dice")
+    return whole.union(windows).groupBy("id", "unit", "number").agg(
         F.min(F.struct((-F.col("dice")).alias("low"), "licence")).alias("best")).select(
         F.col("id").alias(id_column), "unit", "number", "best.licence", (-F.col("best.low")).alias("dice"))

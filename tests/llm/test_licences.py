@@ -2,7 +2,7 @@
 
 import re
 
-from landshift.llm.licences import NOTICES, notice_pairs, scan_licences
+from landshift.llm.licences import NOTICES, notice_pairs, notice_windows, scan_licences, telling_pairs, telling_words
 
 
 def dice(a, b):
@@ -30,7 +30,7 @@ def test_equal_to_plain_scan(spark, sf001):
     real = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()
     rows += [(1000 + r.doc_id, r.text, "x", 1) for r in real]
     docs = spark.createDataFrame(rows, "doc_id long, text string, licence string, dice int")
-    found = {(*r[:4], round(r.dice, 9)) for r in scan_licences(docs).collect()}
+    found = {(*r[:4], round(r.dice, 9)) for r in scan_licences(docs).where("unit != 'window'").collect()}
     assert found == plain_scan(rows)
     assert {r[0] for r in found} >= {3, 5, 6, None} and len(found) > 20
     assert scan_licences(docs.limit(0)).count() == 0
@@ -57,3 +57,39 @@ def test_standard_notices_of_each_family(spark):
     docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
     found = {r.doc_id: r.licence for r in scan_licences(docs).where("unit = 'paragraph'").collect()}
     assert found == {name: name for name in texts}
+
+
+def plain_windows(text, min_dice=0.8):
+    """Every window with a telling pair in its template's place whose middle lies in no better one, by template and then of all."""
+    words, found = re.findall(r"[^\W_]+", (text or "").lower()), []
+    telling = telling_words([notice_pairs(n) for _, n in NOTICES], min_dice)
+    for t, (name, notice) in enumerate(NOTICES):
+        pairs, own = notice_pairs(notice), re.findall(r"[^\W_]+", notice.lower())
+        told, length = telling_pairs(pairs, telling, min_dice), len(own)
+        for start in range(len(words)):
+            held = notice_pairs(" ".join(words[start:start + length]))
+            shared = len(set(held) & set(pairs))
+            score = 2 * shared / (max(len(held), len(pairs)) + len(pairs))
+            placed = any(a == b and " ".join(a) in told for a, b in zip(
+                zip(own, own[1:]), zip(words[start:], words[start + 1:])))
+            if score >= min_dice and placed:
+                found.append((shared, score, -t, -start, length, name))
+    beats = lambda o, w: o > w and -o[3] <= w[4] / 2 - w[3] < o[4] - o[3]
+    fitted = [w for w in found if not any(o[2] == w[2] and beats(o, w) for o in found)]
+    return {(-w[3], w[5], round(w[1], 9)) for w in fitted if not any(beats(o, w) for o in fitted)}
+
+
+def test_notices_amid_other_words(spark):
+    mit, gpl = NOTICES[3][1], next(n for name, n in NOTICES if name == "GPL-3.0" and "redistribute" in n)
+    texts = ["We like this tool. Released under the MIT License. Have fun with it and tell us.",
+             "main.py: Licensed under the Apache License, Version 2.0; see there.",
+             "/* tool.c\n * " + mit.replace(", ", ",\n * ") + "\n */ int main() { return 0; }",
+             "Some words " * 30 + gpl + " other words" * 30 + " All rights reserved. " + mit, "all rights are reserved", None, "", "under",
+             "All rights reserved. " * 40]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    want = {(i, *w) for i, text in enumerate(texts) for w in plain_windows(text)}
+    for stretch in (7, 4096):
+        rows = notice_windows(docs, NOTICES, 0.8, stretch).collect()
+        assert len(rows) == len(want) and {(r.id, r.number, r.licence, round(r.dice, 9)) for r in rows} == want
+    assert {(i, name) for i, _, name, _ in want} == {(0, "MIT"), (1, "Apache-2.0"), (2, "MIT"), (3, "GPL-3.0"), (3, "MIT"),
+                                                     (3, "all-rights-reserved"), (8, "all-rights-reserved")}

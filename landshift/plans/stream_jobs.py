@@ -29,7 +29,7 @@ def run_current_observations(spark: SparkSession, source: str, schema, root: str
     """Stream the feed into the per-observation changelog under ``root``; return current versions."""
     stream = fs.feed_stream(spark, source, schema, max_files_per_trigger)
     changelog = _consume(fs.current_observation_updates(stream), root)
-    fs.compact_changelog(spark, changelog, ["obs_id"])
+    fs.compact_when_grown(spark, changelog, ["obs_id"])
     return fs.read_changelog(spark, changelog, ["obs_id"])
 
 
@@ -42,7 +42,7 @@ def run_latest_status(spark: SparkSession, source: str, schema, root: str,
     stream = fs.feed_stream(spark, source, schema, max_files_per_trigger)
     changelog = _consume(fs.current_observation_updates(stream), root)
     areas = fs.update_latest_status(spark, changelog, os.path.join(root, "areas"))
-    fs.compact_changelog(spark, changelog, ["obs_id"])
+    fs.compact_when_grown(spark, changelog, ["obs_id"])
     return areas
 
 
@@ -51,7 +51,7 @@ def run_arrivals(spark: SparkSession, source: str, schema, root: str,
     """Stream the feed into the arrivals changelog under ``root``; return the per-day counts."""
     stream = fs.feed_stream(spark, source, schema, max_files_per_trigger)
     changelog, keys = _consume(fs.arrival_updates(stream), root), ["received_day", "source", "obs_id"]
-    fs.compact_changelog(spark, changelog, keys)
+    fs.compact_when_grown(spark, changelog, keys)
     return fs.arrivals_per_day(fs.read_changelog(spark, changelog, keys))
 
 

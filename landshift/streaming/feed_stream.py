@@ -20,7 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 from landshift.functions.text import parse_day_month_year, strip_ws
 from landshift.operators.evaluation import latest_per_key
 from landshift.operators.feed import UNKNOWN, normalise_source
-from landshift.sources.tables_io import current_version, publish, read_current
+from landshift.sources import bucketed
+from landshift.sources.tables_io import current_version, publish
 
 BATCH_COLUMN = "_batch"
 
@@ -78,6 +79,24 @@ def compact_changelog(spark: SparkSession, root: str, keys: list[str]) -> str:
     return publish(_latest(_entries(spark, root), keys), _snapshot_root(root))
 
 
+def compact_when_grown(spark: SparkSession, root: str, keys: list[str], share: float = 0.25) -> bool:
+    """Compact once the batches after the snapshot hold over ``share`` of its entries; returns whether it did.
+
+    So all compactions together write each entry only a few times, however
+    many small batches arrive. A first batch alone has nothing to compact.
+    """
+    log, snapshot_path = spark.read.parquet(root), current_version(spark, _snapshot_root(root))
+    if snapshot_path is None:
+        first, last = log.agg(F.min(BATCH_COLUMN), F.max(BATCH_COLUMN)).first()
+        due = first != last
+    else:
+        covered, entries = spark.read.parquet(snapshot_path).agg(F.max(BATCH_COLUMN), F.count(F.lit(1))).first()
+        due = log.where(F.col(BATCH_COLUMN) > F.lit(covered)).count() > share * entries
+    if due:
+        compact_changelog(spark, root, keys)
+    return due
+
+
 def current_observation_updates(feed: DataFrame) -> DataFrame:
     """Streaming aggregate: the latest received version of each obs_id."""
     best = F.max_by(F.struct("area_id", "observed_on", "change_status", "received_at"), F.col("received_at"))
@@ -130,21 +149,22 @@ def update_latest_status(spark: SparkSession, changelog: str, areas: str) -> Dat
     """Bring the area table at ``areas`` up to the changelog and return it.
 
     Only areas that gained, lost or changed an observation since the last
-    update are computed anew; all others are carried over. Update before
-    compacting, since a moved observation's former area stands in the
-    entries that compaction drops.
+    update are computed anew, from their own observations, and only their
+    buckets of the table are written. Update before compacting, since a moved
+    observation's former area stands in the entries that compaction drops.
     """
     log = _entries(spark, changelog)
     last = log.agg(F.max(BATCH_COLUMN)).first()[0]
-    current = _latest(log, ["obs_id"])
-    if current_version(spark, areas) is None:
-        publish(latest_status(current).withColumn(BATCH_COLUMN, F.lit(last)), areas)
-        return read_current(spark, areas).drop(BATCH_COLUMN)
-    table = read_current(spark, areas)
+    if not bucketed.exists(spark, areas):
+        first = latest_status(_latest(log, ["obs_id"])).withColumn(BATCH_COLUMN, F.lit(last))
+        return bucketed.create(first, areas, "area_id").drop(BATCH_COLUMN)
+    table = bucketed.read(spark, areas)
     covered = table.agg(F.coalesce(F.max(BATCH_COLUMN), F.lit(-1))).first()[0]
     if last > covered:
         news = log.where(F.col(BATCH_COLUMN) > covered).select("obs_id").distinct()
         touched = log.join(news, "obs_id", "left_semi").select("area_id").distinct()
+        involved = log.join(touched, "area_id", "left_semi").select("obs_id").distinct()
+        current = _latest(log.join(involved, "obs_id", "left_semi"), ["obs_id"])
         anew = latest_status(current.join(touched, "area_id", "left_semi")).withColumn(BATCH_COLUMN, F.lit(last))
-        publish(table.join(touched, "area_id", "left_anti").unionByName(anew), areas)
-    return read_current(spark, areas).drop(BATCH_COLUMN)
+        table = bucketed.change(touched, areas, lambda rows: rows.join(touched, "area_id", "left_anti").unionByName(anew))
+    return table.drop(BATCH_COLUMN)

@@ -111,3 +111,22 @@ def test_moved_observations_leave_their_former_area(spark, tmp_path):
     assert log(1, [(1, 20, "1-1-2020"), (3, 30, None)]) == {10: (2, 1), 20: (1, 1)}
     fs.compact_changelog(spark, str(tmp_path / "log"), ["obs_id"])
     assert log(2, [(4, 10, "5-5-2021")]) == {10: (4, 2), 20: (1, 1)}
+
+
+def test_small_news_rewrite_only_their_buckets(spark, tmp_path):
+    log, areas = str(tmp_path / "log"), str(tmp_path / "areas")
+
+    def arrive(batch, rows):
+        rows.selectExpr("id obs_id", "id % 1000 area_id", "'1-1-2020' observed_on", "'Greenland' change_status",
+                        "timestamp_seconds(id) received_at").write.parquet(f"{log}/_batch={batch}")
+        table = fs.update_latest_status(spark, log, areas)
+        return set(table.inputFiles()), table.agg(F.sum("n_obs")).first()[0], fs.compact_when_grown(spark, log, ["obs_id"])
+
+    files, seen, compacted = arrive(0, spark.range(3000))
+    assert (seen, compacted) == (3000, False)
+    after, seen, compacted = arrive(1, spark.range(3000, 3002))
+    assert (seen, compacted) == (3002, True)  # the first snapshot
+    assert 1 <= len(after - files) <= 2 and len(after & files) == len(files) - len(after - files)
+    assert arrive(2, spark.range(3002, 3003))[1:] == (3003, False)
+    assert arrive(3, spark.range(4000, 5000))[1:] == (4003, True)
+    assert fs.read_changelog(spark, log, ["obs_id"]).count() == 4003

@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from landshift.functions.text import literal_map
+from landshift.operators.geometry import let
 from landshift.vocab import PHASES, STATUS_RANK, STATUSES, safe_name
 
 PRIOR = "Prior Construction"
@@ -40,9 +41,9 @@ def runs(tl: Column) -> Column:
     starts = F.filter(
         F.transform(tl, lambda x, i: x.withField("is_start", (i == 0) | (x["status"] != F.get(tl, i - 1)["status"]))),
         lambda x: x["is_start"])
-    return F.transform(starts, lambda r, j: F.struct(
+    return let(starts, lambda found: F.transform(found, lambda r, j: F.struct(
         j.alias("run_no"), r["status"].alias("status"), r["obs_date"].alias("start_date"),
-        (F.coalesce(F.get(starts, j + 1)["pos"], n) - r["pos"]).alias("n_obs")))
+        (F.coalesce(F.get(found, j + 1)["pos"], n) - r["pos"]).alias("n_obs"))))
 
 
 def change_count(tl: Column) -> Column:
@@ -118,13 +119,14 @@ def transition_vector(rs: Column, statuses: list[str] = STATUSES) -> Column:
     """Counts of consecutive run pairs (A, B) of listed statuses, as one array indexed A * k + B."""
     k = len(statuses)
     listed = F.array(*[F.lit(x) for x in statuses])
-    codes = F.transform(rs, lambda r, j: (F.array_position(listed, F.get(rs, j - 1)["status"]) - 1) * k
-                        + (F.array_position(listed, r["status"]) - 1))
-    valid = F.filter(F.transform(rs, lambda r, j: F.when(
-        (j > 0) & F.array_contains(listed, r["status"]) & F.array_contains(listed, F.get(rs, j - 1)["status"]),
-        F.get(codes, j))), lambda c: c.isNotNull())
-    return F.transform(F.sequence(F.lit(0), F.lit(k * k - 1)),
-                       lambda i: F.size(F.filter(valid, lambda c: c == i)))
+    place = lambda r: F.array_position(listed, r["status"]) - 1
+
+    def code(r: Column, j: Column) -> Column:
+        before, now = place(F.get(rs, j - 1)), place(r)
+        return F.when((before >= 0) & (now >= 0), before * k + now)
+
+    return F.aggregate(F.filter(F.transform(rs, code), lambda c: c.isNotNull()), F.array_repeat(F.lit(0), k * k),
+                       lambda counts, c: F.transform(counts, lambda n, i: F.when(i == c, n + 1).otherwise(n)))
 
 
 def transition_counts(vector: Column, statuses: list[str] = STATUSES) -> list[Column]:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landshift.functions.text import parse_day_month_year, strip_ws
+from landshift.operators.geometry import let
 from landshift.vocab import IMAGE_FIELDS, N_SLOTS, image_column
 
 UNKNOWN_STATUS = "Unknown"
@@ -78,15 +79,18 @@ def filled_slots(ordered: Column) -> Column:
     Filling runs over all positions, dated or not, but only in areas where
     at least one date parses; other areas keep their statuses as given.
     """
-    any_date = F.exists(ordered, lambda s: s["obs_date"].isNotNull())
+    def fill_all(found: Column) -> Column:
+        any_date = F.exists(found, lambda s: s["obs_date"].isNotNull())
 
-    def fill(s: Column, i: Column) -> Column:
-        earlier = F.aggregate(F.slice(ordered, 1, i), F.lit(None).cast("string"),
-                              lambda acc, x: F.coalesce(x["status"], acc))
-        return s.withField("status_filled",
-                           F.when(any_date, F.coalesce(s["status"], earlier)).otherwise(s["status"]))
+        def fill(s: Column, i: Column) -> Column:
+            earlier = F.aggregate(F.slice(found, 1, i), F.lit(None).cast("string"),
+                                  lambda acc, x: F.coalesce(x["status"], acc))
+            return s.withField("status_filled",
+                               F.when(any_date, F.coalesce(s["status"], earlier)).otherwise(s["status"]))
 
-    filled = F.transform(ordered, fill)
+        return F.transform(found, fill)
+
+    filled = let(ordered, fill_all)
     return F.transform(filled, lambda s: s.withField("status_clean", strip_ws(s["status_filled"])))
 
 

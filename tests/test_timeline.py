@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,3 +95,19 @@ def test_laws_on_real_data(spark, sf001):
     assert (dated.timeline_len == dated.change_status_frequency + 1).all()
     assert (j[[f"delta_days_{k}" for k in range(1, 5)]].sum(axis=1) == j.total_duration_days).all()
     assert (j[[c for c in s.columns if c.startswith("phase_days_")]].sum(axis=1) <= j.total_duration_days).all()
+
+
+def test_work_follows_the_length_of_a_history(spark):
+    """A history of 3,000 changes takes under a second; work that grew with its square took minutes."""
+    status = F.element_at(F.array(F.lit("Greenland"), F.lit("Land Cleared"), F.lit("Greenland"), F.lit("Operational")),
+                          (F.col("i") % 4 + 1).cast("int"))
+    tl = F.transform(F.sequence(F.lit(0), F.lit(2999)), lambda i: i)
+    made = spark.range(1).select(F.explode(tl).alias("i")).groupBy().agg(F.array_sort(F.collect_list(F.struct(
+        F.col("i").alias("pos"), F.date_add(F.lit("2000-01-01").cast("date"), F.col("i")).alias("obs_date"),
+        status.alias("status")))).alias("tl")).cache()
+    made.count()
+    start = time.monotonic()
+    row = seq.with_sequence_columns(made).select(F.size("runs").alias("n"), *seq.transition_counts(F.col("tr"))).first()
+    assert time.monotonic() - start < 20
+    assert (row.n, row.tr_Greenland_to_Land_Cleared, row.tr_Greenland_to_Operational) == (3000, 750, 750)
+    assert (row.tr_Land_Cleared_to_Greenland, row.tr_Operational_to_Greenland) == (750, 749)

@@ -7,6 +7,7 @@ import tracemalloc
 import numpy as np
 import pytest
 
+from landshift.functions import geometry_kernels
 from landshift.functions.geometry_kernels import convex_hull, min_rectangle
 
 
@@ -31,6 +32,14 @@ def test_equals_the_plain_version(points):
             assert np.prod(min_rectangle(h)) == pytest.approx(np.prod(plain(h)), rel=1e-9)
 
 
+def test_small_hulls_measured_directly_give_the_same_sides(monkeypatch):
+    rng = np.random.default_rng(8)
+    hulls = [convex_hull(*(rng.normal(size=(2, 5 + k)) * 1000)) for k in range(60)]
+    directly = [min_rectangle(h) for h in hulls]
+    monkeypatch.setattr(geometry_kernels, "_FEW_VERTICES", 0)
+    assert [min_rectangle(h) for h in hulls] == directly
+
+
 def test_a_hull_of_many_vertices_needs_little_memory():
     angle = np.arange(100_000) * 2 * np.pi / 100_000
     h = np.column_stack([3 * np.cos(angle), np.sin(angle)])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from landshift.operators.geometry import has_vertex
 from landshift.plans.feature_table import build_feature_table
 from landshift.plans.geometry_jobs import kept_areas, zones
-from landshift.plans.ingest_jobs import upsert_parcels
+from landshift.plans.ingest_jobs import merge_accepted
 from landshift.session import fresh_path
 from landshift.sources import bucketed, geojson
 from landshift.sources.tables import feature_lines, parcels as read_parcels
@@ -58,9 +58,10 @@ def refresh_features(before: DataFrame, after: DataFrame, delivered: DataFrame,
 
 def feature_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all deliveries to the areas and their features; returns the areas whose features changed."""
-    root, parcels, lines = fresh_path(spark, "refresh"), read_parcels(spark, data_dir), feature_lines(spark, data_dir)
+    root, parcels = fresh_path(spark, "refresh"), read_parcels(spark, data_dir)
     features = os.path.join(root, "features")
     bucketed.create(build_feature_table(parcels), features, "area_id")
-    after = upsert_parcels(parcels, lines, os.path.join(root, "parcels"))
-    delivered = geojson.accepted_rows(geojson.validate(lines)).select("area_id").distinct()
-    return refresh_features(parcels, after, delivered, features, os.path.join(root, "actions"))
+    geojson.accepted_rows(geojson.validate(feature_lines(spark, data_dir))).write.parquet(os.path.join(root, "accepted"))
+    accepted = spark.read.parquet(os.path.join(root, "accepted"))  # every line is parsed once
+    after = merge_accepted(parcels, accepted, os.path.join(root, "parcels"))
+    return refresh_features(parcels, after, accepted.select("area_id").distinct(), features, os.path.join(root, "actions"))

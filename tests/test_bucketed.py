@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from landshift.plans.feature_table import build_feature_table
 from landshift.plans.ingest_jobs import upsert_parcels
-from landshift.plans.refresh_jobs import outdated_areas, refresh_features
+from landshift.plans.refresh_jobs import feature_table_refresh, outdated_areas, refresh_features
 from landshift.session import fresh_path
 from landshift.sources import bucketed, geojson
 from landshift.sources.tables import feature_lines, parcels as read_parcels
@@ -60,3 +60,16 @@ def test_refreshed_features_equal_a_full_run(spark, sf0001):
     again = upsert_parcels(parcels, lines, root)
     assert refresh_features(after, again, delivered, features, fresh_path(spark, "actions")).count() == 0
     assert current_version(spark, features) == version
+
+
+def test_delivered_lines_are_parsed_once(spark, sf0001, monkeypatch):
+    parsed, validate = spark.sparkContext.accumulator(0), geojson.validate
+
+    @F.udf("string")
+    def seen(body):
+        parsed.add(1)
+        return body
+
+    monkeypatch.setattr(geojson, "validate", lambda lines: validate(lines.withColumn("body", seen.asNondeterministic()("body"))))
+    assert feature_table_refresh(spark, sf0001).count()
+    assert parsed.value == feature_lines(spark, sf0001).count()
